@@ -25,19 +25,32 @@ def review_chunks(unified: DataFrame) -> DataFrame:
     return unified.select(F.col("review_id").alias("chunk_id"), "venue_id", text.alias("text"))
 
 
-def terms(text: F.Column) -> F.Column:
-    """Unigrams of at least two letters or digits of the normalised text, and adjacent bigrams."""
-    toks = F.regexp_extract_all(normalize_text(text), F.lit(r"([\p{L}\p{N}]{2,})"), 1)
+def tokens(text: F.Column) -> F.Column:
+    """Runs of at least two letters or digits of the normalised text."""
+    return F.regexp_extract_all(normalize_text(text), F.lit(r"([\p{L}\p{N}]{2,})"), 1)
+
+
+def terms_of_tokens(toks: F.Column) -> F.Column:
+    """Unigrams and adjacent bigrams of a token array column.
+
+    ``toks`` must be a column reference, not an expression: Spark evaluates
+    lambda captures per element, so an expression would be recomputed for
+    every token.
+    """
     bigrams = F.transform(F.sequence(F.lit(1), F.greatest(F.size(toks) - 1, F.lit(1))),
                           lambda i: F.concat_ws(" ", F.element_at(toks, i), F.element_at(toks, i + 1)))
     bigrams = F.when(F.size(toks) >= 2, bigrams).otherwise(F.array().cast("array<string>"))
     return F.concat(toks, bigrams)
 
 
+def _exploded_terms(df: DataFrame, key: str, text: str) -> DataFrame:
+    t = df.select(key, tokens(F.col(text)).alias("_toks"))
+    return t.select(key, F.explode(terms_of_tokens(F.col("_toks"))).alias("term"))
+
+
 def tfidf_index(chunks: DataFrame):
     """Postings (chunk_id, term, weight) with smoothed idf and L2-normalised chunk vectors, and the idf table."""
-    tf = chunks.select("chunk_id", F.explode(terms(F.col("text"))).alias("term")).groupBy("chunk_id", "term").agg(
-        F.count("*").alias("tf"))
+    tf = _exploded_terms(chunks, "chunk_id", "text").groupBy("chunk_id", "term").agg(F.count("*").alias("tf"))
     n_docs = chunks.select("chunk_id").distinct().count()
     idf = tf.groupBy("term").agg(F.count("*").alias("df")).select(
         "term", (F.log((1.0 + n_docs) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
@@ -50,8 +63,7 @@ def tfidf_index(chunks: DataFrame):
 def tfidf_search(queries: DataFrame, postings: DataFrame, idf: DataFrame, k: int = 4,
                  min_score: float = 0.05) -> DataFrame:
     """Top ``k`` chunks per query by cosine similarity, scores below ``min_score`` dropped."""
-    q = queries.select("prompt_id", F.explode(terms(F.col("prompt_text"))).alias("term")).groupBy(
-        "prompt_id", "term").agg(F.count("*").alias("tf"))
+    q = _exploded_terms(queries, "prompt_id", "prompt_text").groupBy("prompt_id", "term").agg(F.count("*").alias("tf"))
     q = q.join(idf, "term").select("prompt_id", "term", (F.col("tf") * F.col("idf")).alias("_w"))
     qn = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy("prompt_id")))
     q = q.select("prompt_id", "term", (F.col("_w") / qn).alias("qw"))

@@ -127,3 +127,14 @@ def test_resolve_department_pseudo_codes(spark):
     assert out[(7, D(2024, 1, 8))] == 20
     assert out[(7, D(2024, 1, 22))] == 20
     assert out[(8, D(2024, 1, 22))] == 98
+
+
+def test_brand_mentions_match_substring_search(spark):
+    # made-up assistant answers and brand names for the test
+    answers = [("a1", "p", "Te sugiero Casa Ferolo y BAR X."), ("a2", "p", "Nada que ver"), ("a3", "q", "casa férolo, Bar X")]
+    ans = spark.createDataFrame([(i, p, t, None) for i, p, t in answers],
+                                "answer_id string, provider string, response_text string, error string")
+    bookings = spark.createDataFrame([("Casa Ferolo",), ("Bar X",), ("Zq",)], "restaurant string")
+    got = {(r.provider, r.brand): r.mentions for r in reviews.share_of_voice(ans, bookings).collect()}
+    assert got == {("p", "Casa Ferolo"): 1, ("p", "Bar X"): 1, ("p", "Zq"): 0,
+                   ("q", "Casa Ferolo"): 1, ("q", "Bar X"): 1, ("q", "Zq"): 0}

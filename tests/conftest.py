@@ -41,10 +41,23 @@ def sf0001() -> str:
     return f"{data_root()}/sf0.001"
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_over(folder: str):
     con = duckdb.connect()
     for name in SCHEMAS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf001):
+    con = duck_over(sf001)
     yield con
     con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    folder = f"{data_root()}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd copy of the tables next to the scale folders")
+    return folder

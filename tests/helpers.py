@@ -10,6 +10,9 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         s = out[c]
+        if pd.api.types.is_extension_array_dtype(s) and not pd.api.types.is_numeric_dtype(s):
+            s = s.astype(object).where(s.notna(), None)
+            out[c] = s
         if s.dtype == object:
             out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else
                            (_text(v) if not isinstance(v, (list, np.ndarray)) else str(list(v))))

@@ -14,7 +14,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             s = s.astype(object).where(s.notna(), None)
             out[c] = s
         if s.dtype == object:
-            out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else
+            out[c] = s.map(lambda v: None if v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v)) else
                            (_text(v) if not isinstance(v, (list, np.ndarray)) else str(list(v))))
         elif str(s.dtype).startswith("datetime"):
             fmt = "%Y-%m-%d" if (s.dropna() == s.dropna().dt.normalize()).all() else "%Y-%m-%d %H:%M:%S"

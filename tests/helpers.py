@@ -11,8 +11,9 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     for c in out.columns:
         s = out[c]
         if pd.api.types.is_extension_array_dtype(s) and not pd.api.types.is_numeric_dtype(s):
-            s = s.astype(object).where(s.notna(), None)
-            out[c] = s
+            vals = [None if pd.isna(v) else (bool(v) if isinstance(v, (bool, np.bool_)) else v) for v in s]
+            out[c] = pd.Series(vals, index=s.index, dtype=object)
+            s = out[c]
         if s.dtype == object:
             out[c] = s.map(lambda v: None if v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v)) else
                            (_text(v) if not isinstance(v, (list, np.ndarray)) else str(list(v))))

@@ -10,7 +10,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         s = out[c]
-        if pd.api.types.is_extension_array_dtype(s) and not pd.api.types.is_numeric_dtype(s):
+        if pd.api.types.is_extension_array_dtype(s) and (pd.api.types.is_bool_dtype(s) or not pd.api.types.is_numeric_dtype(s)):
             vals = [None if pd.isna(v) else (bool(v) if isinstance(v, (bool, np.bool_)) else v) for v in s]
             out[c] = pd.Series(vals, index=s.index, dtype=object)
             s = out[c]

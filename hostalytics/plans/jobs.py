@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from ..operators import calendar, evaluation, features, gold, panel, quality, retrieval, reviews, silver, stats
 from ..sources import invoices, weather
 from ..sources.tables import DATE_COLUMN, REQUIRED
+from ..session import run_dir
 from .context import Context
+from .layers import merge_by_key, write_bronze, write_table
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,44 +21,55 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
     names = ["till_tickets", "tip_lines", "article_sales", "bookings", "booking_changes", "local_events",
              "weather_lines", "invoice_words", "reviews", "assistant_answers", "catalog_articles", "holidays"]
-    return quality.bronze_audit({n: getattr(c.raw, n) for n in names}, REQUIRED, DATE_COLUMN)
+    tables = {n: getattr(c.raw, n) for n in names}
+    write_bronze(spark, tables, REQUIRED, run_dir(spark, "bronze"))
+    return quality.bronze_audit(tables, REQUIRED, DATE_COLUMN)
 
 
 def silver_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.silver_tickets(Context(spark, data_dir).raw.till_tickets)
+    return write_table(spark, silver.silver_tickets(Context(spark, data_dir).raw.till_tickets), "silver_tickets")
 
 
 def silver_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.silver_tips(Context(spark, data_dir).raw.tip_lines)
+    return write_table(spark, silver.silver_tips(Context(spark, data_dir).raw.tip_lines), "silver_tips")
 
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Context(spark, data_dir).sales
+    return write_table(spark, Context(spark, data_dir).sales, "silver_sales")
 
 
 def silver_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Context(spark, data_dir).bookings.select(*silver.SILVER_BOOKING_COLUMNS)
+    b = Context(spark, data_dir).bookings.select(*silver.SILVER_BOOKING_COLUMNS)
+    return write_table(spark, b, "silver_bookings")
 
 
 def weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Context(spark, data_dir).weather
+    c = Context(spark, data_dir)
+    folder = run_dir(spark, "weather")
+    write_table(spark, weather.weather_errors(c.raw.weather_lines), "skipped_files", folder=folder)
+    return write_table(spark, c.weather, "weather_daily", folder=folder)
 
 
 def weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.weather_hourly(Context(spark, data_dir).raw.weather_lines)
+    return write_table(spark, weather.weather_hourly(Context(spark, data_dir).raw.weather_lines), "weather_hourly")
 
 
 def silver_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
-    return silver.silver_calendars(c.raw.local_events, c.raw.holidays)
+    return write_table(spark, silver.silver_calendars(c.raw.local_events, c.raw.holidays), "silver_calendars")
 
 
 def booking_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.booking_state(Context(spark, data_dir).raw.booking_changes)
+    """Latest valid state per booking, merged into the bookings table by booking_id; rejections written."""
+    state, rejected = silver.booking_state(Context(spark, data_dir).raw.booking_changes, return_rejected=True)
+    folder = run_dir(spark, "booking_store")
+    write_table(spark, rejected, "rejected_changes", folder=folder)
+    return merge_by_key(spark, state, f"{folder}/bookings", "booking_id")
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return invoices.invoice_lines(Context(spark, data_dir).raw.invoice_words).drop("venue_id")
+    return write_table(spark, invoices.invoice_lines(Context(spark, data_dir).raw.invoice_words).drop("venue_id"),
+                       "invoice_lines")
 
 
 def invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +77,16 @@ def invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return invoices.invoice_items(invoices.invoice_lines(Context(spark, data_dir).raw.invoice_words))
+    items = invoices.invoice_items(invoices.invoice_lines(Context(spark, data_dir).raw.invoice_words))
+    return write_table(spark, items, "invoice_items")
 
 
 def invoice_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return invoices.invoice_reconcile(invoices.invoice_lines(Context(spark, data_dir).raw.invoice_words))
+    rec = invoices.invoice_reconcile(invoices.invoice_lines(Context(spark, data_dir).raw.invoice_words))
+    folder = run_dir(spark, "invoices")
+    out = write_table(spark, rec, "invoice_headers", folder=folder)
+    write_table(spark, invoices.invoice_errors(out), "invoice_errors", folder=folder)
+    return out
 
 
 def audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +152,9 @@ def events_on_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Context(spark, data_dir).master
+    """Gold daily table, checked for unique (venue_id, date) and written partitioned by venue."""
+    m = gold.assert_unique(Context(spark, data_dir).master, ["venue_id", "date"])
+    return write_table(spark, m, "gold_daily", partition_by=["venue_id"])
 
 
 def period_exogenous(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,7 +390,11 @@ def _backtest(c: Context) -> DataFrame:
 
 
 def dish_demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _backtest(Context(spark, data_dir))
+    """Backtest predictions, written with their pooled metrics per model."""
+    folder = run_dir(spark, "backtest")
+    preds = write_table(spark, _backtest(Context(spark, data_dir)), "predictions", folder=folder)
+    write_table(spark, evaluation.demand_metrics(preds), "metrics", folder=folder)
+    return preds
 
 
 def next_period_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,7 +468,11 @@ def day_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Context(spark, data_dir).unified.select(*reviews.UNIFIED_COLUMNS)
+    """Unified reviews, written with the list of removed duplicates."""
+    kept, dups = reviews.unify_reviews(Context(spark, data_dir).raw.reviews, return_duplicates=True)
+    folder = run_dir(spark, "reviews")
+    write_table(spark, dups.select(*reviews.UNIFIED_COLUMNS), "removed_duplicates", folder=folder)
+    return write_table(spark, kept.select(*reviews.UNIFIED_COLUMNS), "reviews_unified", folder=folder)
 
 
 def canonical_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,7 +494,7 @@ def clause_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Context(spark, data_dir).aspects
+    return write_table(spark, Context(spark, data_dir).aspects, "aspect_mentions")
 
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -522,8 +550,10 @@ def review_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    postings, _ = retrieval.tfidf_index(retrieval.review_chunks(Context(spark, data_dir).unified))
-    return postings
+    postings, idf = retrieval.tfidf_index(retrieval.review_chunks(Context(spark, data_dir).unified))
+    folder = run_dir(spark, "tfidf")
+    write_table(spark, idf, "idf", folder=folder)
+    return write_table(spark, postings, "postings", folder=folder)
 
 
 def tfidf_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,11 +108,14 @@ def status_group(col) -> F.Column:
 
 
 def dedupe_bookings(bookings: DataFrame) -> DataFrame:
-    """One row per booking_id: latest created_date, created_time, then smallest source_file."""
+    """One row per booking_id: latest created_date, created_time, then smallest source_file.
+
+    Remaining ties (copies that differ elsewhere) are broken by the other columns, ascending.
+    """
+    ties = ["reservation_date", "reservation_time", "status", "people", "origin", "zone", "table_code", "shift"]
     w = Window.partitionBy("booking_id").orderBy(
         F.col("created_date").desc_nulls_last(), F.col("created_time").desc_nulls_last(),
-        F.col("source_file").asc_nulls_last(), F.col("reservation_date").asc_nulls_last(),
-        F.col("status").asc_nulls_last())
+        F.col("source_file").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ties])
     return bookings.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 

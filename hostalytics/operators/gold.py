@@ -336,3 +336,27 @@ def venue_weekly_digest(tickets: DataFrame, bookings: DataFrame, tips: DataFrame
     return out.select(*k, "revenue", "n_tickets", F.coalesce("n_bookings", F.lit(0)).alias("n_bookings"),
                       F.when(F.col("_res") > 0, 100.0 * F.col("_ns") / F.col("_res")).alias("no_show_rate"),
                       "tips", F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"), "mean_rating")
+
+
+def context_effects(master: DataFrame) -> DataFrame:
+    """Mean revenue and day count by holiday and event class, overall and within each weekday."""
+    cls = F.when(F.col("event_name") == "sin_evento", F.lit("sin_evento")).otherwise(F.col("event_intensity").cast("string"))
+    hol = F.when(F.col("holiday_name") == "sin_festivo", F.lit("sin_festivo")).otherwise(F.lit("festivo"))
+    d = master.select("revenue", weekday0(F.col("date")).alias("wd"), F.explode(F.array(
+        F.struct(F.lit("holiday").alias("factor"), hol.alias("level")),
+        F.struct(F.lit("event").alias("factor"), cls.alias("level")))).alias("k"))
+    overall = d.groupBy("k.factor", "k.level").agg(F.count("*").alias("n_days"), F.avg("revenue").alias("mean_revenue"))
+    overall = overall.select("factor", "level", F.lit(None).cast("int").alias("weekday"), "n_days", "mean_revenue")
+    by_wd = d.groupBy("k.factor", "k.level", "wd").agg(F.count("*").alias("n_days"), F.avg("revenue").alias("mean_revenue"))
+    by_wd = by_wd.select("factor", "level", F.col("wd").cast("int").alias("weekday"), "n_days", "mean_revenue")
+    return overall.unionByName(by_wd)
+
+
+def daily_booking_pivot(bookings: DataFrame, statuses=("completada", "cancelada", "no_show", "pendiente", "liberada")) -> DataFrame:
+    """Per venue and day, bookings with a reference code and covers per status group, zero-filled."""
+    g = F.col("status_group")
+    aggs = []
+    for s in statuses:
+        aggs.append(F.count_if((g == s) & F.col("reference_code").isNotNull()).alias(f"n_{s}"))
+        aggs.append(F.coalesce(F.sum(F.when(g == s, F.col("people"))), F.lit(0)).cast("bigint").alias(f"covers_{s}"))
+    return bookings.groupBy("venue_id", F.col("reservation_date").alias("date")).agg(*aggs)

@@ -235,3 +235,18 @@ def logistic_summary(df: DataFrame, features: list[str], label: str, model: str
                       ("bic", -2 * ll_fit + k * math.log(n)), ("pseudo_r2", 1 - ll_fit / ll0 if ll0 else float("nan"))]:
         rows.append((model, "fit", name, float(val), None, None, None))
     return rows
+
+
+def drop_one_importance(df: DataFrame, features: list[str], target: str) -> list[tuple]:
+    """Loss of R-squared when each term is left out of the OLS fit, from sub-blocks of one Gram matrix."""
+    xx, xy, yy, n = gram(df, features, target)[None]
+    full = list(range(len(features) + 1))
+    _, rss, _, sst = ols_from_gram(xx, xy, yy, n, full)
+    r2 = 1 - rss / sst if sst > 0 else float("nan")
+    out = []
+    for i, f in enumerate(features):
+        idx = [j for j in full if j != i + 1]
+        _, rss_i, _, _ = ols_from_gram(xx, xy, yy, n, idx)
+        r2_i = 1 - rss_i / sst if sst > 0 else float("nan")
+        out.append((f, float(r2), float(r2_i), float(r2 - r2_i)))
+    return out

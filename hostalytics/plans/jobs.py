@@ -596,3 +596,13 @@ def venue_weekly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.venue_weekly_digest(c.tickets, c.bookings, c.tips, c.unified)
 
 
+
+
+def context_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean revenue by holiday and event class, overall and within each weekday."""
+    return gold.context_effects(Context(spark, data_dir).master)
+
+
+def daily_booking_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings and covers per status group for each venue and day, zero-filled."""
+    return gold.daily_booking_pivot(Context(spark, data_dir).bookings)

@@ -373,3 +373,76 @@ def top_forecast_articles(spark: SparkSession, data_dir: str, top: int = 3) -> D
     return pred.withColumn("rank", F.row_number().over(wr).cast("int")).filter(F.col("rank") <= top).select(
         "venue_id", F.col("report_start").alias("period_start"), F.col("report_end").alias("period_end"), "rank",
         "article_code", F.col("prediction").alias("units_per_day"), (F.col("prediction") * days).alias("units_period"))
+
+
+def drop_one_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss of R-squared of the daily revenue OLS when each term is left out."""
+    c = Context(spark, data_dir)
+    rows = linear.drop_one_importance(_revenue_table(c), SUMMARY_FEATURES, "target")
+    return spark.createDataFrame(rows, "term string, r2_full double, r2_without double, r2_loss double")
+
+
+def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of each venue's saved revenue model on the standardised scale, largest first."""
+    _, _, names, coefs = _daily_model(spark, data_dir, "revenue")
+    long = coefs.select("venue_id", "model", "alpha", F.posexplode("coefs").alias("i", "coef"))
+    feats = F.array(*[F.lit(n) for n in names])
+    w = Window.partitionBy("venue_id").orderBy(F.abs("coef").desc(), "i")
+    return long.select("venue_id", "model", "alpha", F.element_at(feats, F.col("i") + 1).alias("feature"), "coef",
+                       F.row_number().over(w).cast("int").alias("rank"))
+
+
+def forecast_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-day error of the per-venue ridge, pooled random forest and gradient-boosted trees, and the
+    naive baselines, ranked by MAE (all models chosen without looking at the test days)."""
+    from pyspark.ml.feature import Imputer, VectorAssembler
+    from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+    c, data, names, coefs = _daily_model(spark, data_dir, "revenue")
+    test = data.filter(F.col("split") == "test")
+    ridge = models.linear_prediction(test, coefs, "venue_id", names, lower=0.0).select(
+        "venue_id", "date", F.lit("ridge").alias("model"), F.col("target").alias("actual"), "prediction")
+    filled = data.select("venue_id", "date", "split", "target", *[F.col(n).cast("double").alias(n) for n in names])
+    imp = Imputer(inputCols=names, outputCols=[f"{n}_f" for n in names], strategy="median").fit(
+        filled.filter(F.col("split") == "train"))
+    vec = VectorAssembler(inputCols=[f"{n}_f" for n in names] + ["venue_f"], outputCol="features")
+    prepared = vec.transform(imp.transform(filled).withColumn("venue_f", F.col("venue_id").cast("double"))).cache()
+    train = prepared.filter(F.col("split") == "train")
+    tests = prepared.filter(F.col("split") == "test")
+    outs = [ridge]
+    for label, est in [("random_forest", RandomForestRegressor(labelCol="target", numTrees=100, maxDepth=8, seed=7)),
+                       ("boosted_trees", GBTRegressor(labelCol="target", maxIter=60, maxDepth=4, stepSize=0.1, seed=7))]:
+        m = est.fit(train)
+        outs.append(m.transform(tests).select("venue_id", "date", F.lit(label).alias("model"),
+                                              F.col("target").alias("actual"), F.greatest("prediction", F.lit(0.0)).alias("prediction")))
+    outs.append(evaluation.daily_baselines(c.master, evaluation.temporal_holdout(c.master)))
+    metrics = evaluation.regression_metrics(evaluation.union_all(outs))
+    w = Window.orderBy("mae", "model")
+    return metrics.withColumn("position", F.row_number().over(w).cast("int"))
+
+
+def poisson_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poisson GLM dish-demand forecasts of each fold's observed validation cells, trained on earlier periods."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GeneralizedLinearRegression
+    c = Context(spark, data_dir)
+    sparse = panel.panel_sparse(c.sales, c.periods)
+    hist = panel.panel_history(sparse)
+    folds = panel.expanding_folds(c.periods)
+    feats = ["lag_1", "mean_4", "mean_8", "expanding_mean", "prior_obs"]
+    rows = hist.select("venue_id", "article_code", "period_index", "units",
+                       *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in feats])
+    rows = VectorAssembler(inputCols=feats, outputCol="features").transform(rows).join(folds, ["venue_id", "period_index"])
+    rows = rows.withColumn("units", F.greatest("units", F.lit(0.0))).cache()
+    n_folds = [r[0] for r in rows.select("fold").distinct().collect()]
+    outs = []
+    for f in sorted(n_folds):
+        part = rows.filter(F.col("fold") == f)
+        m = GeneralizedLinearRegression(family="poisson", link="log", labelCol="units", maxIter=50, regParam=1e-4).fit(
+            part.filter(F.col("role") == "train"))
+        outs.append(m.transform(part.filter(F.col("role") == "valid")).select(
+            "venue_id", F.col("fold").cast("int").alias("fold"), "article_code", "period_index", F.lit("poisson_glm").alias("model"),
+            F.col("units").alias("y_true"), F.greatest("prediction", F.lit(0.0)).alias("y_pred")))
+    if not outs:
+        return spark.createDataFrame([], "venue_id bigint, fold int, article_code bigint, period_index int, model string, "
+                                         "y_true double, y_pred double")
+    return evaluation.union_all(outs)

@@ -273,3 +273,60 @@ def noshow_universe(raw: DataFrame, deduped: DataFrame, silver: DataFrame, start
     return _union([step(1, "raw", raw, False), step(2, "deduplicated", deduped, False),
                    step(3, "silver", s, False), step(4, "resolved", resolved, True),
                    step(5, "not_walk_in", nwi, True)])
+
+
+def check_sum(df: DataFrame, a: str, b: str, total: str, tol: float = 0.01, out: str = "sum_mismatch") -> DataFrame:
+    """Flag rows where round(a + b, 2) (nulls as 0) and round(total, 2) differ by more than ``tol``."""
+    expected = F.round(F.coalesce(F.col(a), F.lit(0.0)) + F.coalesce(F.col(b), F.lit(0.0)), 2)
+    return df.withColumn(out, F.coalesce(F.abs(expected - F.round(F.col(total), 2)) > tol, F.lit(False)))
+
+
+def impute_numeric(df: DataFrame, col: str, keys=(), how: str = "median", seed: int = 7) -> DataFrame:
+    """Fill nulls of ``col`` with the key group's mean or median, or with a seeded draw from its observed values.
+
+    The draw is an inverse-CDF lookup of a hashed uniform, so it is repeatable
+    and every observed value, the maximum included, can be drawn.
+    """
+    keys = list(keys)
+    x = F.col(col)
+    if how in ("mean", "median"):
+        stat = (F.avg(x) if how == "mean" else F.median(x)).alias("_fill")
+        g = df.groupBy(*keys).agg(stat) if keys else df.agg(stat)
+        if not keys:
+            value = g.first()["_fill"]
+            return df.withColumn(col, F.coalesce(x, F.round(F.lit(value), 4)))
+        return df.join(g, keys, "left").withColumn(col, F.coalesce(x, F.round(F.col("_fill"), 4))).drop("_fill")
+    w = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    obs = df.filter(x.isNotNull()).select(*keys, x.alias("_v"))
+    ranked = obs.withColumn("_r", F.row_number().over(w.orderBy("_v")) - 1).withColumn("_n", F.count("*").over(w))
+    u = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.lit(seed)), F.lit(1000003)) / 1000003.0
+    tagged = df.withColumn("_pick", F.when(x.isNull(), u))
+    n = ranked.select(*keys, "_n").distinct()
+    t = tagged.join(n, keys, "left") if keys else tagged.withColumn("_n", F.lit(ranked.count()))
+    t = t.withColumn("_r", F.floor(F.col("_pick") * F.col("_n")).cast("bigint"))
+    filled = t.join(ranked.select(*keys, "_r", "_v"), [*keys, "_r"], "left")
+    return filled.withColumn(col, F.coalesce(x, F.col("_v"))).drop("_pick", "_n", "_r", "_v")
+
+
+def impute_categorical(df: DataFrame, col: str, keys=()) -> DataFrame:
+    """Fill nulls of ``col`` with the key group's most frequent value (ties: smallest)."""
+    keys = list(keys)
+    mode = df.filter(F.col(col).isNotNull()).groupBy(*keys, col).count().groupBy(*keys).agg(
+        F.min(F.struct((-F.col("count")).alias("c"), F.col(col).alias("v"))).getField("v").alias("_mode"))
+    if not keys:
+        value = mode.first()
+        return df.withColumn(col, F.coalesce(F.col(col), F.lit(value["_mode"] if value else None)))
+    return df.join(mode, keys, "left").withColumn(col, F.coalesce(F.col(col), F.col("_mode"))).drop("_mode")
+
+
+def dedupe_keys(df: DataFrame, keys: list[str], order: list, keep: str = "last"):
+    """Keep one row per key (the last or first by ``order``), and list every row of a duplicated key."""
+    o = [c.desc() if keep == "last" else c.asc() for c in [F.col(x) if isinstance(x, str) else x for x in order]]
+    w = Window.partitionBy(*keys)
+    tagged = df.withColumn("_rn", F.row_number().over(w.orderBy(*o))).withColumn("_n", F.count("*").over(w))
+    return tagged.filter("_rn = 1").drop("_rn", "_n"), tagged.filter("_n > 1").drop("_rn", "_n")
+
+
+def union_sources(frames: list[DataFrame]) -> DataFrame:
+    """Bag union aligned by column name; columns missing from a source are null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -446,3 +446,54 @@ def poisson_demand(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], "venue_id bigint, fold int, article_code bigint, period_index int, model string, "
                                          "y_true double, y_pred double")
     return evaluation.union_all(outs)
+
+
+def resolve_weather(spark: SparkSession, data_dir: str, horizon_days: int = 14, overrides: DataFrame | None = None,
+                    forecast: DataFrame | None = None) -> DataFrame:
+    """Weather of requested dates (each venue's last 7 weather days and the next ``horizon_days``): history,
+    else a complete override, else a forecast table, else climatology; the source is recorded."""
+    c = Context(spark, data_dir)
+    fields = ["temperature_mean", "temperature_max", "temperature_min", "precipitation_mm", "rain_mm",
+              "wind_speed_max", "sunshine_h"]
+    last = c.weather.groupBy("venue_id").agg(F.max("date").alias("_last"))
+    req = last.select("venue_id", F.explode(F.sequence(F.date_sub("_last", 6), F.date_add("_last", horizon_days))).alias("date"))
+    hist = c.weather.select("venue_id", "date", F.struct(*fields).alias("_h"))
+    clim = calendar.climatology(c.weather, req).select("venue_id", "date", F.struct(*fields).alias("_c"))
+    j = req.join(hist, ["venue_id", "date"], "left").join(clim, ["venue_id", "date"], "left")
+    src = F.when(F.col("_h").isNotNull(), "history")
+    val = F.when(F.col("_h").isNotNull(), F.col("_h"))
+    for name, table in (("override", overrides), ("forecast", forecast)):
+        if table is not None:
+            complete = F.lit(True)
+            for f in fields:
+                complete = complete & F.col(f).isNotNull()
+            t = table.filter(complete).select("venue_id", "date", F.struct(*fields).alias(f"_{name}"))
+            j = j.join(t, ["venue_id", "date"], "left")
+            src = src.when(F.col(f"_{name}").isNotNull(), name)
+            val = val.when(F.col(f"_{name}").isNotNull(), F.col(f"_{name}"))
+    src = src.when(F.col("_c").isNotNull(), "climatology")
+    val = val.otherwise(F.col("_c"))
+    out = j.select("venue_id", "date", val.alias("_w"), src.alias("weather_source"))
+    return out.select("venue_id", "date", *[F.col(f"_w.{f}").alias(f) for f in fields], "weather_source")
+
+
+def noshow_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model inputs of every resolved, non-walk-in booking with its label."""
+    c = Context(spark, data_dir)
+    feats = classifier.noshow_features(c.bookings, c.raw.holidays, c.weather)
+    rows = feats.filter(F.col("status_group").isin("completada", "no_show"))
+    rows = rows.join(c.bookings.filter(~F.col("is_walk_in")).select("booking_id"), "booking_id", "left_semi")
+    return rows.select("booking_id", "venue_id", "date", *classifier.CATEGORICAL, *classifier.NUMERIC,
+                       (F.col("status_group") == "no_show").cast("int").alias("label"))
+
+
+def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model matrix of the daily gold table: weather and bookings, dummies of holiday and event class,
+    and a weather-by-weekend interaction."""
+    c = Context(spark, data_dir)
+    m = c.master.withColumn("event_class", F.col("event_intensity").cast("string")).withColumn(
+        "weekend", F.col("is_weekend").cast("double"))
+    x = models.design_matrix(m, ["temperature_mean", "precipitation_mm", "sunshine_h", "n_completed", "weekend"],
+                             ["event_class", "holiday_name"], [("precipitation_mm", "weekend")],
+                             keys=["venue_id", "date"])
+    return x

@@ -138,3 +138,33 @@ def test_brand_mentions_match_substring_search(spark):
     got = {(r.provider, r.brand): r.mentions for r in reviews.share_of_voice(ans, bookings).collect()}
     assert got == {("p", "Casa Ferolo"): 1, ("p", "Bar X"): 1, ("p", "Zq"): 0,
                    ("q", "Casa Ferolo"): 1, ("q", "Bar X"): 1, ("q", "Zq"): 0}
+
+
+def test_generic_quality_helpers(spark):
+    from hostalytics.operators import quality
+    df = spark.createDataFrame([(1, 1.0, 2.0, 3.0), (1, None, 2.0, 2.05), (2, 1.0, None, None), (2, None, 1.0, 1.0)],
+                               "k bigint, a double, b double, t double")
+    flags = {(r.k, r.t): r.sum_mismatch for r in quality.check_sum(df, "a", "b", "t").collect()}
+    assert flags == {(1, 3.0): False, (1, 2.05): True, (2, None): False, (2, 1.0): False}
+    med = [r.a for r in quality.impute_numeric(df, "a", ["k"], "median").collect()]
+    assert med == [1.0, 1.0, 1.0, 1.0]
+    drawn = quality.impute_numeric(df, "a", ["k"], "draw").collect()
+    assert all(r.a == 1.0 for r in drawn)
+    again = quality.impute_numeric(df.repartition(3), "a", ["k"], "draw").collect()
+    assert sorted(str((r.k, r.a, r.b)) for r in drawn) == sorted(str((r.k, r.a, r.b)) for r in again)
+    cat = spark.createDataFrame([(1, "x"), (1, "y"), (1, "y"), (1, None), (2, None)], "k bigint, z string")
+    assert sorted(str((r.k, r.z)) for r in quality.impute_categorical(cat, "z", ["k"]).collect()) == sorted(
+        str(t) for t in [(1, "x"), (1, "y"), (1, "y"), (1, "y"), (2, None)])
+    kept, dups = quality.dedupe_keys(cat.withColumn("o", F.lit(1)), ["k"], ["z"], keep="first")
+    assert kept.count() == 2 and dups.count() == 4
+    u = quality.union_sources([df.select("k", "a"), df.select("k", "t")])
+    assert u.columns == ["k", "a", "t"] and u.count() == 8
+
+
+def test_design_matrix_drops_first_level(spark):
+    from hostalytics.operators.models import design_matrix
+    df = spark.createDataFrame([(1.0, "b", 2.0), (2.0, "a", 3.0), (3.0, "c", None)], "x double, g string, y double")
+    m = design_matrix(df, ["x"], ["g"], [("x", "y")])
+    assert m.columns == ["x", "g=b", "g=c", "x:y"]
+    rows = sorted(m.collect(), key=lambda r: r.x)
+    assert [(r["g=b"], r["g=c"]) for r in rows] == [(1.0, 0.0), (0.0, 0.0), (0.0, 1.0)]

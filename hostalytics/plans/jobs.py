@@ -606,3 +606,15 @@ def context_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_booking_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings and covers per status group for each venue and day, zero-filled."""
     return gold.daily_booking_pivot(Context(spark, data_dir).bookings)
+
+
+def silver_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean row per invoice: header fields, tax block, total, payments, card flag and the item check."""
+    lines = invoices.invoice_lines(Context(spark, data_dir).raw.invoice_words)
+    h = invoices.invoice_headers(lines)
+    r = invoices.invoice_reconcile(lines)
+    j = h.join(r, "document_name", "left")
+    return j.select("document_name", "venue_id", "invoice_no", "invoice_date", F.trim("invoice_time").alias("invoice_time"),
+                    "business_name", "tax_id", "phone", "table_no", "base", "vat", "total", "cash", "card",
+                    F.coalesce(F.col("card") > 0, F.lit(False)).alias("paid_by_card"), "items_sum", "n_items",
+                    "difference", "balanced")

@@ -64,3 +64,12 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str) -
     target = f"{path}/v{len(versions) + 1:06d}"
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select(*cols)
+
+
+def export_table(df: DataFrame, folder: str, name: str, sample_rows: int = 20) -> None:
+    """Write a table as Parquet and as CSV (array and struct columns as JSON text), plus a JSON sample."""
+    df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    flat = df.select(*[F.to_json(F.col(c)).alias(c) if t.startswith(("array", "struct", "map")) else F.col(c)
+                       for c, t in df.dtypes])
+    flat.write.mode("overwrite").option("header", True).csv(f"{folder}/{name}.csv")
+    df.limit(sample_rows).coalesce(1).write.mode("overwrite").json(f"{folder}/{name}_sample.json")

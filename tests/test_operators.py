@@ -168,3 +168,17 @@ def test_design_matrix_drops_first_level(spark):
     assert m.columns == ["x", "g=b", "g=c", "x:y"]
     rows = sorted(m.collect(), key=lambda r: r.x)
     assert [(r["g=b"], r["g=c"]) for r in rows] == [(1.0, 0.0), (0.0, 0.0), (0.0, 1.0)]
+
+
+def test_export_table_writes_three_forms(spark):
+    import os
+    import tempfile
+    from hostalytics.plans.layers import export_table
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.createDataFrame([(1, ["a", "b"]), (2, [])], "k bigint, l array<string>")
+    export_table(df, folder, "t", sample_rows=1)
+    assert spark.read.parquet(f"{folder}/t.parquet").count() == 2
+    csv = spark.read.option("header", True).csv(f"{folder}/t.csv").orderBy("k").collect()
+    assert [r.l for r in csv] == ['["a","b"]', "[]"]
+    assert spark.read.json(f"{folder}/t_sample.json").count() == 1
+    assert os.path.isdir(f"{folder}/t_sample.json")

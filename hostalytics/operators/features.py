@@ -97,12 +97,13 @@ def _context_columns(master: DataFrame, weather: DataFrame, holidays: DataFrame,
     m = calendar_features(m).withColumn("month", F.month("date"))
     wd = weekday0(F.col("date"))
     flags = weather_flags(F.col("temperature_max"), F.col("temperature_min"), F.col("precipitation_mm"))
-    return m.select("*", *flags, wd.isin(list(weekend_days)).cast("int").alias("weekend"),
+    dummies = [(wd == i).cast("int").alias(f"wd_{i}") for i in range(7)]
+    return m.select("*", *flags, *dummies, wd.isin(list(weekend_days)).cast("int").alias("weekend"),
                     (F.col("event_name") != "sin_evento").cast("int").alias("has_event"))
 
 
 CONTEXT_FEATURES = ["year", "iso_week", "quarter", "day_of_year", "weekday", "month", "doy_sin", "doy_cos",
-                    "dow_sin", "dow_cos", "weekend", "is_holiday_i", "holiday_tomorrow_i", "holiday_yesterday_i",
+                    "dow_sin", "dow_cos", *[f"wd_{i}" for i in range(7)], "weekend", "is_holiday_i", "holiday_tomorrow_i", "holiday_yesterday_i",
                     "bridge_i", "has_event", "event_intensity", "temperature_mean", "temperature_max",
                     "temperature_min", "precipitation_mm", "rain_mm", "wind_speed_max", "sunshine_h", "temp_range",
                     "rainy", "hot", "cold", "n_advance", "covers_advance", "large_groups", "mean_lead_days"]

@@ -250,3 +250,64 @@ def drop_one_importance(df: DataFrame, features: list[str], target: str) -> list
         r2_i = 1 - rss_i / sst if sst > 0 else float("nan")
         out.append((f, float(r2), float(r2_i), float(r2 - r2_i)))
     return out
+
+
+def _logit_loglik(df: DataFrame, features: list[str], label: str) -> tuple[float, int]:
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    n = df.count()
+    if features:
+        vec = VectorAssembler(inputCols=features, outputCol="features").transform(df)
+        m = LogisticRegression(labelCol=label, regParam=1.0 / max(n, 1), standardization=False, maxIter=100).fit(vec)
+        from pyspark.ml.functions import vector_to_array
+        scored = m.transform(vec).select(F.col(label).alias("y"), vector_to_array("probability")[1].alias("p"))
+    else:
+        rate = df.agg(F.avg(label)).first()[0]
+        scored = df.select(F.col(label).alias("y"), F.lit(float(rate)).alias("p"))
+    eps = F.lit(1e-15)
+    ll = scored.agg(F.sum(F.col("y") * F.log(F.greatest("p", eps)) + (1 - F.col("y")) * F.log(F.greatest(1 - F.col("p"), eps)))).first()[0]
+    return float(ll), n
+
+
+def select_logistic(df: DataFrame, features: list[str], label: str, method: str = "forward", criterion: str = "aic",
+                    add_margin: float = 3.0, drop_margin: float = 10.0) -> list[tuple]:
+    """Greedy selection of logistic terms by AIC or BIC with MLlib refits on cached rows.
+
+    Forward adds the best term when it improves the criterion by more than
+    ``add_margin``; backward drops the cheapest term when that costs at most
+    ``drop_margin``. The criterion counts every coefficient plus the intercept.
+    """
+    data = df.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias(label)).dropna().cache()
+
+    def crit(terms):
+        ll, n = _logit_loglik(data, list(terms), label)
+        k = len(terms) + 1
+        return -2 * ll + (2 * k if criterion == "aic" else k * math.log(n))
+
+    steps = []
+    if method == "backward":
+        cur = list(features)
+        best = crit(cur)
+        steps.append((method, 0, "start", None, best))
+        while cur:
+            c, d = sorted((crit([t for t in cur if t != x]), x) for x in cur)[0]
+            if c - best <= drop_margin:
+                cur.remove(d)
+                best = c
+                steps.append((method, len(steps), "drop", d, c))
+            else:
+                break
+    else:
+        cur = []
+        best = crit(cur)
+        steps.append((method, 0, "start", None, best))
+        while len(cur) < len(features):
+            c, a = sorted((crit(cur + [t]), t) for t in features if t not in cur)[0]
+            if best - c > add_margin:
+                cur.append(a)
+                best = c
+                steps.append((method, len(steps), "add", a, c))
+            else:
+                break
+    data.unpersist()
+    return steps

@@ -325,3 +325,17 @@ def next_period_forecast(sparse: DataFrame, recent: int = 4) -> DataFrame:
     w = Window.partitionBy("venue_id").orderBy(F.col("forecast").desc(), F.col("article_code"))
     g = g.select("venue_id", "article_code", fc.alias("forecast"), F.bround(fc, 0).cast("bigint").alias("forecast_rounded"))
     return g.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def normalize_periods(sales: DataFrame, weekly_only: bool = True, drop_complimentary: bool = False) -> DataFrame:
+    """Sales lines of complete weekly periods with units per day and unit price.
+
+    Drops reports whose inclusive length is not seven days when ``weekly_only``
+    and complimentary lines when ``drop_complimentary``.
+    """
+    s = sales
+    if weekly_only:
+        s = s.filter(F.col("period_days") == 7)
+    if drop_complimentary:
+        s = s.filter(~F.col("complimentary"))
+    return s

@@ -194,6 +194,15 @@ def linear_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "statistic double, p_value double")
 
 
+def logistic_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward and backward selection of no-show logistic terms by AIC (margins 3 and 10)."""
+    rows = _logit_rows(Context(spark, data_dir))
+    out = []
+    for method in ("forward", "backward"):
+        out += [(m, "aic", s, a, t, v) for (m, s, a, t, v) in linear.select_logistic(rows, LOGIT_FEATURES, "label", method)]
+    return spark.createDataFrame(out, "method string, criterion string, step int, action string, term string, value double")
+
+
 def stepwise_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward, backward and stepwise selection of revenue terms by AIC and BIC."""
     c = Context(spark, data_dir)
@@ -344,30 +353,48 @@ def score_scenarios(spark: SparkSession, data_dir: str, scenarios=None) -> DataF
     return out.withColumn("difference", F.col("prediction") - F.col("baseline"))
 
 
-def top_forecast_articles(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """Top articles by predicted units per day, and per period, for each venue's next report period."""
-    c = Context(spark, data_dir)
-    p, names = _article_table(c, holdout=0)
-    coefs = _save_and_reload(spark, models.fit_ridge_by_group(p, "venue_id", names, "target", "period_index"),
-                             "articles_all")
-    last = c.periods.groupBy("venue_id").agg(F.max("period_index").alias("_li"), F.max("report_end").alias("_le"))
-    nxt = last.select("venue_id", (F.col("_li") + 1).alias("period_index"), F.date_add("_le", 1).alias("report_start"),
-                      F.date_add("_le", 7).alias("report_end"))
+def _article_period_rows(c: Context, p: DataFrame, ahead: int, mean_history: bool) -> DataFrame:
+    """Feature rows of every article for the period ``ahead`` periods after each venue's last one.
+
+    The next period uses the last observed target and the EWMA at that point;
+    distant periods use the article mean for both, as their history is unknown.
+    """
     keys = ["venue_id", "article_code"]
+    last = c.periods.groupBy("venue_id").agg(F.max("period_index").alias("_li"), F.max("report_end").alias("_le"))
+    target = last.select("venue_id", (F.col("_li") + ahead).alias("period_index"),
+                         F.date_add("_le", 1 + 7 * (ahead - 1)).alias("report_start"),
+                         F.date_add("_le", 7 * ahead).alias("report_end"))
     arts = p.select(*keys).distinct()
     hist = p.select(*keys, "period_index", "target")
-    ext = hist.unionByName(arts.join(nxt.select("venue_id", "period_index"), "venue_id").withColumn(
-        "target", F.lit(None).cast("double")))
-    w = Window.partitionBy(*keys).orderBy("period_index")
-    ext = ext.withColumn("lag_1", F.lag("target").over(w)).withColumn(
-        "ewma", panel.ewma_of_earlier("target", "period_index", keys))
     art_mean = hist.groupBy(*keys).agg(F.avg("target").alias("art_mean"))
-    cal = calendar.period_calendar(nxt, c.raw.holidays, c.raw.local_events)
-    rows = ext.join(nxt, ["venue_id", "period_index"]).join(art_mean, keys).join(
-        cal, ["venue_id", "report_start", "report_end"], "left").withColumn(
+    if mean_history:
+        base = arts.join(art_mean, keys).withColumn("lag_1", F.col("art_mean")).withColumn("ewma", F.col("art_mean"))
+        rows = base.join(target, "venue_id")
+    else:
+        ext = hist.unionByName(arts.join(target.select("venue_id", "period_index"), "venue_id").withColumn(
+            "target", F.lit(None).cast("double")))
+        w = Window.partitionBy(*keys).orderBy("period_index")
+        ext = ext.withColumn("lag_1", F.lag("target").over(w)).withColumn(
+            "ewma", panel.ewma_of_earlier("target", "period_index", keys))
+        rows = ext.join(target, ["venue_id", "period_index"]).join(art_mean, keys)
+    cal = calendar.period_calendar(target, c.raw.holidays, c.raw.local_events)
+    return rows.join(cal, ["venue_id", "report_start", "report_end"], "left").withColumn(
         "max_intensity", F.coalesce("max_intensity", F.lit(0))).withColumn(
         "temperature_mean", F.lit(None).cast("double")).withColumn("precipitation_mm", F.lit(None).cast("double"))
-    pred = models.linear_prediction(rows, coefs, "venue_id", names, lower=0.0)
+
+
+def _article_model_all(spark: SparkSession, c: Context):
+    p, names = _article_table(c, holdout=0)
+    coefs = _save_and_reload(spark, models.fit_ridge_by_group(p, "venue_id", names, "target", "period_index"),
+                             "articles_all")
+    return p, names, coefs
+
+
+def top_forecast_articles(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """Top articles by predicted units per day, and per period, for each venue's next report period."""
+    c = Context(spark, data_dir)
+    p, names, coefs = _article_model_all(spark, c)
+    pred = models.linear_prediction(_article_period_rows(c, p, 1, False), coefs, "venue_id", names, lower=0.0)
     wr = Window.partitionBy("venue_id").orderBy(F.col("prediction").desc(), "article_code")
     days = (F.datediff("report_end", "report_start") + 1).cast("double")
     return pred.withColumn("rank", F.row_number().over(wr).cast("int")).filter(F.col("rank") <= top).select(
@@ -375,125 +402,14 @@ def top_forecast_articles(spark: SparkSession, data_dir: str, top: int = 3) -> D
         "article_code", F.col("prediction").alias("units_per_day"), (F.col("prediction") * days).alias("units_period"))
 
 
-def drop_one_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss of R-squared of the daily revenue OLS when each term is left out."""
-    c = Context(spark, data_dir)
-    rows = linear.drop_one_importance(_revenue_table(c), SUMMARY_FEATURES, "target")
-    return spark.createDataFrame(rows, "term string, r2_full double, r2_without double, r2_loss double")
-
-
-def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients of each venue's saved revenue model on the standardised scale, largest first."""
-    _, _, names, coefs = _daily_model(spark, data_dir, "revenue")
-    long = coefs.select("venue_id", "model", "alpha", F.posexplode("coefs").alias("i", "coef"))
-    feats = F.array(*[F.lit(n) for n in names])
-    w = Window.partitionBy("venue_id").orderBy(F.abs("coef").desc(), "i")
-    return long.select("venue_id", "model", "alpha", F.element_at(feats, F.col("i") + 1).alias("feature"), "coef",
-                       F.row_number().over(w).cast("int").alias("rank"))
-
-
-def forecast_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-day error of the per-venue ridge, pooled random forest and gradient-boosted trees, and the
-    naive baselines, ranked by MAE (all models chosen without looking at the test days)."""
-    from pyspark.ml.feature import Imputer, VectorAssembler
-    from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-    c, data, names, coefs = _daily_model(spark, data_dir, "revenue")
-    test = data.filter(F.col("split") == "test")
-    ridge = models.linear_prediction(test, coefs, "venue_id", names, lower=0.0).select(
-        "venue_id", "date", F.lit("ridge").alias("model"), F.col("target").alias("actual"), "prediction")
-    filled = data.select("venue_id", "date", "split", "target", *[F.col(n).cast("double").alias(n) for n in names])
-    imp = Imputer(inputCols=names, outputCols=[f"{n}_f" for n in names], strategy="median").fit(
-        filled.filter(F.col("split") == "train"))
-    vec = VectorAssembler(inputCols=[f"{n}_f" for n in names] + ["venue_f"], outputCol="features")
-    prepared = vec.transform(imp.transform(filled).withColumn("venue_f", F.col("venue_id").cast("double"))).cache()
-    train = prepared.filter(F.col("split") == "train")
-    tests = prepared.filter(F.col("split") == "test")
-    outs = [ridge]
-    for label, est in [("random_forest", RandomForestRegressor(labelCol="target", numTrees=100, maxDepth=8, seed=7)),
-                       ("boosted_trees", GBTRegressor(labelCol="target", maxIter=60, maxDepth=4, stepSize=0.1, seed=7))]:
-        m = est.fit(train)
-        outs.append(m.transform(tests).select("venue_id", "date", F.lit(label).alias("model"),
-                                              F.col("target").alias("actual"), F.greatest("prediction", F.lit(0.0)).alias("prediction")))
-    outs.append(evaluation.daily_baselines(c.master, evaluation.temporal_holdout(c.master)))
-    metrics = evaluation.regression_metrics(evaluation.union_all(outs))
-    w = Window.orderBy("mae", "model")
-    return metrics.withColumn("position", F.row_number().over(w).cast("int"))
-
-
-def poisson_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poisson GLM dish-demand forecasts of each fold's observed validation cells, trained on earlier periods."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GeneralizedLinearRegression
+def score_articles(spark: SparkSession, data_dir: str, distant: int = 8) -> DataFrame:
+    """Units per day of every selected article for the next period and a distant one, flagging partial context."""
     c = Context(spark, data_dir)
-    sparse = panel.panel_sparse(c.sales, c.periods)
-    hist = panel.panel_history(sparse)
-    folds = panel.expanding_folds(c.periods)
-    feats = ["lag_1", "mean_4", "mean_8", "expanding_mean", "prior_obs"]
-    rows = hist.select("venue_id", "article_code", "period_index", "units",
-                       *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in feats])
-    rows = VectorAssembler(inputCols=feats, outputCol="features").transform(rows).join(folds, ["venue_id", "period_index"])
-    rows = rows.withColumn("units", F.greatest("units", F.lit(0.0))).cache()
-    n_folds = [r[0] for r in rows.select("fold").distinct().collect()]
+    p, names, coefs = _article_model_all(spark, c)
     outs = []
-    for f in sorted(n_folds):
-        part = rows.filter(F.col("fold") == f)
-        m = GeneralizedLinearRegression(family="poisson", link="log", labelCol="units", maxIter=50, regParam=1e-4).fit(
-            part.filter(F.col("role") == "train"))
-        outs.append(m.transform(part.filter(F.col("role") == "valid")).select(
-            "venue_id", F.col("fold").cast("int").alias("fold"), "article_code", "period_index", F.lit("poisson_glm").alias("model"),
-            F.col("units").alias("y_true"), F.greatest("prediction", F.lit(0.0)).alias("y_pred")))
-    if not outs:
-        return spark.createDataFrame([], "venue_id bigint, fold int, article_code bigint, period_index int, model string, "
-                                         "y_true double, y_pred double")
+    for mode, ahead, mean_hist in (("next", 1, False), ("distant", distant, True)):
+        pred = models.linear_prediction(_article_period_rows(c, p, ahead, mean_hist), coefs, "venue_id", names, lower=0.0)
+        outs.append(pred.select("venue_id", "article_code", F.lit(mode).alias("mode"), F.col("report_start").alias("period_start"),
+                                F.col("report_end").alias("period_end"), F.col("prediction").alias("units_per_day"),
+                                F.lit(True).alias("partial_context")))
     return evaluation.union_all(outs)
-
-
-def resolve_weather(spark: SparkSession, data_dir: str, horizon_days: int = 14, overrides: DataFrame | None = None,
-                    forecast: DataFrame | None = None) -> DataFrame:
-    """Weather of requested dates (each venue's last 7 weather days and the next ``horizon_days``): history,
-    else a complete override, else a forecast table, else climatology; the source is recorded."""
-    c = Context(spark, data_dir)
-    fields = ["temperature_mean", "temperature_max", "temperature_min", "precipitation_mm", "rain_mm",
-              "wind_speed_max", "sunshine_h"]
-    last = c.weather.groupBy("venue_id").agg(F.max("date").alias("_last"))
-    req = last.select("venue_id", F.explode(F.sequence(F.date_sub("_last", 6), F.date_add("_last", horizon_days))).alias("date"))
-    hist = c.weather.select("venue_id", "date", F.struct(*fields).alias("_h"))
-    clim = calendar.climatology(c.weather, req).select("venue_id", "date", F.struct(*fields).alias("_c"))
-    j = req.join(hist, ["venue_id", "date"], "left").join(clim, ["venue_id", "date"], "left")
-    src = F.when(F.col("_h").isNotNull(), "history")
-    val = F.when(F.col("_h").isNotNull(), F.col("_h"))
-    for name, table in (("override", overrides), ("forecast", forecast)):
-        if table is not None:
-            complete = F.lit(True)
-            for f in fields:
-                complete = complete & F.col(f).isNotNull()
-            t = table.filter(complete).select("venue_id", "date", F.struct(*fields).alias(f"_{name}"))
-            j = j.join(t, ["venue_id", "date"], "left")
-            src = src.when(F.col(f"_{name}").isNotNull(), name)
-            val = val.when(F.col(f"_{name}").isNotNull(), F.col(f"_{name}"))
-    src = src.when(F.col("_c").isNotNull(), "climatology")
-    val = val.otherwise(F.col("_c"))
-    out = j.select("venue_id", "date", val.alias("_w"), src.alias("weather_source"))
-    return out.select("venue_id", "date", *[F.col(f"_w.{f}").alias(f) for f in fields], "weather_source")
-
-
-def noshow_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model inputs of every resolved, non-walk-in booking with its label."""
-    c = Context(spark, data_dir)
-    feats = classifier.noshow_features(c.bookings, c.raw.holidays, c.weather)
-    rows = feats.filter(F.col("status_group").isin("completada", "no_show"))
-    rows = rows.join(c.bookings.filter(~F.col("is_walk_in")).select("booking_id"), "booking_id", "left_semi")
-    return rows.select("booking_id", "venue_id", "date", *classifier.CATEGORICAL, *classifier.NUMERIC,
-                       (F.col("status_group") == "no_show").cast("int").alias("label"))
-
-
-def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model matrix of the daily gold table: weather and bookings, dummies of holiday and event class,
-    and a weather-by-weekend interaction."""
-    c = Context(spark, data_dir)
-    m = c.master.withColumn("event_class", F.col("event_intensity").cast("string")).withColumn(
-        "weekend", F.col("is_weekend").cast("double"))
-    x = models.design_matrix(m, ["temperature_mean", "precipitation_mm", "sunshine_h", "n_completed", "weekend"],
-                             ["event_class", "holiday_name"], [("precipitation_mm", "weekend")],
-                             keys=["venue_id", "date"])
-    return x

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+D = dt.date
+
 from pyspark.sql import functions as F
 
 from hostalytics.functions.parse import author_profile, price_band, relative_days, spanish_number, split_list, time_of_day
@@ -43,3 +45,26 @@ def test_spanish_numbers_and_times(spark):
     assert [x[0] for x in r] == [1234.56, 2.0, None, 12.0]
     assert [x[1] for x in r] == ["21:30:00", "09:05:07", "00:00:00", "00:00:00"]
     assert dt.date(2020, 1, 1)
+
+
+def test_csv_scan_coercion_and_day_order(spark):
+    import os
+    import tempfile
+    from pyspark.sql import types as T
+    from hostalytics.sources.contracts import coerce_contract, infer_day_first, scan_csv
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # a made-up holiday file for the test, with a byte-order mark and odd cells
+    with open(os.path.join(folder, "h.csv"), "w", encoding="utf-8") as fh:
+        fh.write("﻿fecha;nombre;festivo;importe\n25/12/2024;Navidad;sí;1,5\n13/01/2025;Otro;no;x\n;Vacío;1;2\n")
+    raw = scan_csv(spark, os.path.join(folder, "h.csv"), sep=";")
+    assert raw.columns == ["fecha", "nombre", "festivo", "importe"]
+    schema = T.StructType([T.StructField("fecha", T.DateType()), T.StructField("nombre", T.StringType()),
+                           T.StructField("festivo", T.BooleanType()), T.StructField("importe", T.DoubleType()),
+                           T.StructField("nivel", T.StringType())])
+    rows = coerce_contract(raw, schema, required=["nombre"]).orderBy("nombre").collect()
+    assert [(r.nombre, r.fecha, r.festivo, r.importe, r.nivel) for r in rows] == [
+        ("Navidad", D(2024, 12, 25), True, 1.5, None), ("Otro", D(2025, 1, 13), False, None, None),
+        ("Vacío", None, True, 2.0, None)]
+    dates = spark.createDataFrame([("01/02/2024",), ("13/02/2024",), ("05/06/2024",)], "d string")
+    got = [r[0] for r in dates.select(infer_day_first(dates, "d", hint=False)).collect()]
+    assert got == [D(2024, 2, 1), D(2024, 2, 13), D(2024, 6, 5)]

@@ -97,4 +97,5 @@ def fit_noshow(train: DataFrame, n_folds: int = 3, seed: int = 7):
         scored = scored.unionByName(o)
     threshold = best_f1_threshold(scored)
     model = build_pipeline(n).fit(train)
+    train.unpersist()
     return model, threshold

@@ -213,6 +213,7 @@ def stepwise_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     for crit in ("aic", "bic"):
         for method in ("forward", "backward", "stepwise"):
             rows += [(m, crit, s, a, term, v) for (m, s, a, term, v) in linear.select_terms(t, cands, "target", method, crit)]
+    t.unpersist()
     return spark.createDataFrame(rows, "method string, criterion string, step int, action string, term string, value double")
 
 
@@ -237,6 +238,7 @@ def kfold_scores(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFr
         m = LogisticRegression(labelCol="label", regParam=0.01, maxIter=50).fit(lr_rows.filter(F.col("_fold") != f))
         auc = ev.evaluate(m.transform(lr_rows.filter(F.col("_fold") == f)))
         rows.append(("logit", f, "roc_auc", float(auc)))
+    lr_rows.unpersist()
     return spark.createDataFrame(rows, "model string, fold int, metric string, value double")
 
 
@@ -449,11 +451,13 @@ def forecast_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     train = prepared.filter(F.col("split") == "train")
     tests = prepared.filter(F.col("split") == "test")
     outs = [ridge]
-    for label, est in [("random_forest", RandomForestRegressor(labelCol="target", numTrees=100, maxDepth=8, seed=7)),
-                       ("boosted_trees", GBTRegressor(labelCol="target", maxIter=60, maxDepth=4, stepSize=0.1, seed=7))]:
+    for label, est in [("random_forest", RandomForestRegressor(labelCol="target", numTrees=50, maxDepth=6, seed=7)),
+                       ("boosted_trees", GBTRegressor(labelCol="target", maxIter=40, maxDepth=4, stepSize=0.1, seed=7))]:
         m = est.fit(train)
-        outs.append(m.transform(tests).select("venue_id", "date", F.lit(label).alias("model"),
-                                              F.col("target").alias("actual"), F.greatest("prediction", F.lit(0.0)).alias("prediction")))
+        scored = m.transform(tests).select("venue_id", "date", F.lit(label).alias("model"),
+                                           F.col("target").alias("actual"), F.greatest("prediction", F.lit(0.0)).alias("prediction"))
+        outs.append(_save_and_reload(spark, scored, f"leaderboard_{label}"))
+    prepared.unpersist()
     outs.append(evaluation.daily_baselines(c.master, evaluation.temporal_holdout(c.master)))
     metrics = evaluation.regression_metrics(evaluation.union_all(outs))
     w = Window.orderBy("mae", "model")
@@ -474,14 +478,18 @@ def poisson_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = VectorAssembler(inputCols=feats, outputCol="features").transform(rows).join(folds, ["venue_id", "period_index"])
     rows = rows.withColumn("units", F.greatest("units", F.lit(0.0))).cache()
     n_folds = [r[0] for r in rows.select("fold").distinct().collect()]
+    folder = run_dir(spark, "poisson_demand")
     outs = []
     for f in sorted(n_folds):
         part = rows.filter(F.col("fold") == f)
         m = GeneralizedLinearRegression(family="poisson", link="log", labelCol="units", maxIter=50, regParam=1e-4).fit(
             part.filter(F.col("role") == "train"))
-        outs.append(m.transform(part.filter(F.col("role") == "valid")).select(
+        pred = m.transform(part.filter(F.col("role") == "valid")).select(
             "venue_id", F.col("fold").cast("int").alias("fold"), "article_code", "period_index", F.lit("poisson_glm").alias("model"),
-            F.col("units").alias("y_true"), F.greatest("prediction", F.lit(0.0)).alias("y_pred")))
+            F.col("units").alias("y_true"), F.greatest("prediction", F.lit(0.0)).alias("y_pred"))
+        pred.write.mode("overwrite").parquet(f"{folder}/fold={f}")
+        outs.append(spark.read.parquet(f"{folder}/fold={f}").select(*pred.columns))
+    rows.unpersist()
     if not outs:
         return spark.createDataFrame([], "venue_id bigint, fold int, article_code bigint, period_index int, model string, "
                                          "y_true double, y_pred double")

@@ -618,3 +618,9 @@ def silver_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
                     "business_name", "tax_id", "phone", "table_no", "base", "vat", "total", "cash", "card",
                     F.coalesce(F.col("card") > 0, F.lit(False)).alias("paid_by_card"), "items_sum", "n_items",
                     "difference", "balanced")
+
+
+def invoice_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose total is missing, has no priced items, or differs from the sum of the items."""
+    lines = invoices.invoice_lines(Context(spark, data_dir).raw.invoice_words)
+    return invoices.invoice_errors(invoices.invoice_reconcile(lines))

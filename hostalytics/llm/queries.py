@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostalytics.llm import bpe, exact_dedup, mixing, simhash, toxicity
+from hostalytics.llm import bpe, chat, exact_dedup, line_dedup, mixing, pii, secrets, simhash, topk, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,42 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _table(spark, data_dir, "documents").select("doc_id", bpe.packed(ids).alias("ids"), bpe.decode(ids, vocabulary).alias("decoded"))
     return rows.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def _spans(found: Column) -> Column:
+    """Spans as text: kind:start:end, comma-joined."""
+    return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _span_digest(docs: DataFrame, found: Column, kinds: tuple[str, ...]) -> DataFrame:
+    """Per document the number of spans of each given kind, a digest of those spans, and all spans."""
+    rows = docs.select("doc_id", found.alias("found"))
+    of = lambda *names: F.filter("found", lambda s: s["kind"].isin(*names))
+    return rows.select("doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+                       F.sha2(_spans(of(*kinds)).cast("binary"), 256).alias("base_sha256"), _spans(F.col("found")).alias("spans"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find e-mail and IP addresses, card, phone and account numbers in every document."""
+    return _span_digest(_table(spark, data_dir, "documents"), pii.find_personal_data(F.col("text")), ("email", "ip", "card", "phone"))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find assigned passwords, access keys, long hexadecimal strings and other secrets in every document."""
+    return _span_digest(_table(spark, data_dir, "documents"), secrets.find_secrets(F.col("text")), ("assign", "access", "hex"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    vectors = topk.scaled(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return topk.search(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds, with the number of lines before and removed."""
+    return line_dedup.drop_repeated_runs(_table(spark, data_dir, "documents")).select("doc.doc_id", "clean.*")
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged conversations without snapshots of longer ones, as training texts."""
+    return chat.render(_table(spark, data_dir, "conversations"))

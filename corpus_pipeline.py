@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the mix: doc_id, source, tokens and their number."""
-    tokens = bpe.encode(F.col("text"), bpe.share_vocabulary(spark))
-    return docs.select("doc_id", "source", tokens.alias("tokens")).withColumn("n_tokens", F.size("tokens").cast("long"))
+    encoded = bpe.encode(docs.select("doc_id", "source", "text"), bpe.share_vocabulary(spark))
+    return encoded.select("doc.*", "tokens", F.size("tokens").cast("long").alias("n_tokens"))
 
 
 STAGES = [

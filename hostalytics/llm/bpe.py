@@ -15,18 +15,20 @@ import struct
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: The split pattern published with the vocabulary: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACES = re.compile(r" \s")
-#: Transducer states and encoded pieces that a worker remembers; beyond them it starts afresh, with the same results.
-MOST_STATES, MOST_PIECES = 400_000, 400_000
+#: Texts whose tokens are handed over at once.
+ROWS_AT_ONCE = 256
+#: Transducer states that a worker remembers, and pieces of one generation; what is beyond them is worked out each time.
+MOST_STATES, MOST_PIECES = 80_000, 60_000
 
 
 def read_ranks(path: str | None = None) -> list[bytes]:
@@ -62,11 +64,8 @@ class Transducer:
                     self.ends.append(-1)
             self.ends[node] = i
         self.spines: dict[int, tuple[list[int], list[int]]] = {}
-        self.forget()
-
-    def forget(self) -> None:
         start = ((0, -1, ()),)
-        self.known, self.states, self.moves, self.final = {start: 0}, [start], [{}], [()]
+        self.known, self.states, self.moves = {start: 0}, [start], {}
 
     def edges(self, token: int) -> tuple[list[int], list[int]]:
         """The tokens that stand at the left and at the right edge of a token while its bytes merge, last the token.
@@ -102,56 +101,58 @@ class Transducer:
                 return True
             i, j = (i + 1, j) if x <= y else (i, j + 1)
 
-    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The next state and the tokens that are certain by now."""
-        ways = []
-        for node, before, held in self.states[state]:
+    def step(self, ways: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
+        """The ways after one more byte, and the tokens that are certain by now."""
+        found = []
+        for node, before, held in ways:
             node = self.child.get(node << 8 | byte)
             if node is None:
                 continue
             token = self.ends[node]
             if token >= 0 and self.follows(before, token):
-                ways.append((0, token, (*held, token)))
+                found.append((0, token, (*held, token)))
             if node in self.inner:
-                ways.append((node, before, held))
-        first = ways[0][2]
-        n = min(len(held) for _, _, held in ways)
-        while any(held[:n] != first[:n] for _, _, held in ways):
+                found.append((node, before, held))
+        first = found[0][2]
+        n = min(len(held) for _, _, held in found)
+        while n and any(held[:n] != first[:n] for _, _, held in found):
             n -= 1
-        sure = first[:n]
-        following = tuple((node, before, held[n:]) for node, before, held in ways)
-        if following not in self.known:
-            self.known[following] = len(self.states)
-            self.states.append(following)
-            self.moves.append({})
-            self.final.append(next(held for node, _, held in following if not node))
-        move = self.moves[state][byte] = (self.known[following], sure)
-        return move
+        return tuple((node, before, held[n:]) for node, before, held in found) if n else tuple(found), first[:n]
 
     def encode(self, piece: bytes) -> list[int]:
         """Tokens of one piece of text."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.states) > MOST_STATES:
-            self.forget()
-        state, out, moves = 0, [], self.moves
+        out, state, ways = [], 0, self.states[0]
         for byte in piece:
-            state, sure = moves[state].get(byte) or self.step(state, byte)
+            move = self.moves.get(state << 8 | byte) if state >= 0 else None
+            if move is None:
+                ways, sure = self.step(ways if state < 0 else self.states[state], byte)
+                following = self.known.get(ways, -1)
+                if following < 0 and len(self.states) < MOST_STATES:
+                    following = self.known[ways] = len(self.states)
+                    self.states.append(ways)
+                if state >= 0 and following >= 0:
+                    self.moves[state << 8 | byte] = following, sure
+                state = following
+            else:
+                state, sure = move
             out += sure
-        return [*out, *self.final[state]]
+        return [*out, *next(held for node, _, held in (ways if state < 0 else self.states[state]) if not node)]
 
 
 class _Packed(dict):
-    """Packed ids of the texts met so far, by what ``find`` makes of a text that is new."""
+    """Packed ids of texts met lately, by what ``find`` makes of a new one; a full generation is replaced by the next."""
 
     def __init__(self, find: Callable[[str], bytes]) -> None:
         super().__init__()
-        self.find = find
+        self.find, self.older = find, {}
 
     def __missing__(self, text: str) -> bytes:
         if len(self) >= MOST_PIECES:
+            self.older = dict(self)
             self.clear()
-        ids = self[text] = self.find(text)
+        ids = self[text] = self.older.get(text) or self.find(text)
         return ids
 
 
@@ -182,17 +183,6 @@ def _encoder(tokens: list[bytes], split: str) -> Encoder:
     return _KEPT[1]
 
 
-def encode(text: Column, vocabulary: Broadcast, split: str = SPLIT) -> Column:
-    """Token ids of a text column as array<int>; null and empty texts give an empty array."""
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(vocabulary.value, split)
-        for texts in batches:
-            yield pd.Series([np.frombuffer(encoder.encode(t), "<i4") for t in texts], dtype=object)
-
-    return run(F.coalesce(text, F.lit("")))
-
-
 def decoded(ids: Iterable[int], tokens: list[bytes], at_once: int = 1 << 16) -> Iterator[str]:
     """Text of the ids, part by part; a character whose bytes are spread over parts comes whole, invalid bytes as U+FFFD."""
     machine, ids = codecs.getincrementaldecoder("utf-8")("replace"), list(ids)
@@ -201,24 +191,31 @@ def decoded(ids: Iterable[int], tokens: list[bytes], at_once: int = 1 << 16) ->
     yield machine.decode(b"", final=True)
 
 
-def decode(ids: Column, vocabulary: Broadcast) -> Column:
-    """Text of an array of token ids; null gives an empty text."""
-    @F.pandas_udf(T.StringType())
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = vocabulary.value
-        for arrays in batches:
-            yield pd.Series(["" if a is None else "".join(decoded(a.tolist(), tokens)) for a in arrays], dtype=object)
-
-    return run(ids)
-
-
-def packed(ids: Column) -> Column:
-    """The ids as binary: little-endian, 32 bits each."""
-    @F.pandas_udf(T.BinaryType())
-    def run(arrays: pd.Series) -> pd.Series:
-        return pd.Series([b"" if a is None else np.asarray(a, "<u4").tobytes() for a in arrays], dtype=object)
+def encode(docs: DataFrame, vocabulary: Broadcast, text_col: str = "text", split: str = SPLIT, round_trip: bool = False) -> DataFrame:
+    """All rows as ``doc`` (their columns besides the text) with ``tokens``, the ids of its text as array<int>; null and empty texts have none.
 
-    return run(ids)
+    With ``round_trip`` there are ``packed``, the ids as little-endian 32-bit numbers, and
+    ``decoded``, the text that they decode to, instead.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = vocabulary.value
+        encoder = _encoder(tokens, split)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.column("doc").slice(start, ROWS_AT_ONCE)
+                ids = [encoder.encode(text or "") for text in batch.column("text").slice(start, ROWS_AT_ONCE).to_pylist()]
+                if round_trip:
+                    texts = ["".join(decoded(np.frombuffer(i, "<i4").tolist(), tokens)) for i in ids]
+                    yield pa.RecordBatch.from_arrays([rows, pa.array(ids, pa.binary()), pa.array(texts, pa.string())], ["doc", "packed", "decoded"])
+                else:
+                    ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype("i4")
+                    flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+                    yield pa.RecordBatch.from_arrays([rows, pa.ListArray.from_arrays(pa.array(ends), flat)], ["doc", "tokens"])
+
+    rows = docs.select(F.struct(*(F.col(c) for c in docs.columns if c != text_col)).alias("doc"), F.col(text_col).alias("text"))
+    kind = T.StructType().add("doc", rows.schema["doc"].dataType)
+    kind = kind.add("packed", T.BinaryType()).add("decoded", T.StringType()) if round_trip else kind.add("tokens", T.ArrayType(T.IntegerType()))
+    return rows.mapInArrow(run, kind)
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:

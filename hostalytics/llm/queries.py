@@ -46,10 +46,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode its tokens again, and digest both."""
-    vocabulary = bpe.share_vocabulary(spark)
-    ids = bpe.encode(F.col("text"), vocabulary)
-    rows = _table(spark, data_dir, "documents").select("doc_id", bpe.packed(ids).alias("ids"), bpe.decode(ids, vocabulary).alias("decoded"))
-    return rows.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+    rows = bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), bpe.share_vocabulary(spark), round_trip=True)
+    return rows.select("doc.doc_id", (F.octet_length("packed") / 4).cast("long").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 

@@ -9,6 +9,7 @@ extend the match to both sides of it, and later occurrences are deleted.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,31 +19,42 @@ from pyspark.sql import functions as F
 
 from hostalytics.llm.components import cut
 
-#: A line ends at a line break, or where a sentence ends.
-BREAK = re.compile(r"(\n+|(?<=[.!?])[ \t]+)")
+#: A line ends with a line break, or with a sentence that a space follows; ``CUT`` parts them.
+CUT = "\0"
+ENDS = re.compile(r"(?<=\n)|(?<=[.!?])(?= )")
 
 
 def lines(text: str) -> list[str]:
-    """Lines of a text with what parts them; joined they are the text."""
-    parts = BREAK.split(text)
-    return [line + end for line, end in zip(parts[::2], [*parts[1::2], ""]) if line + end]
+    """Lines of a text; joined they are the text."""
+    if CUT in text:
+        parts = ENDS.split(text)
+    else:
+        parts = text.replace("\n", "\n" + CUT).replace(". ", "." + CUT + " ").replace("! ", "!" + CUT + " ").replace("? ", "?" + CUT + " ").split(CUT)
+    return parts if parts[-1] else parts[:-1]
 
 
-def windows(text: str, run: int, least_words: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """(fingerprint, its line, first line, and two hashes) of each window of ``run`` lines with enough words.
+def windows(text: str, run: int, least_words: int) -> Iterator[tuple[int, int, int, tuple[int, ...]]]:
+    """(fingerprint, its line, first line, line hashes) of each window of ``run`` lines with enough words.
 
     Blank lines don't count, and white space around a line is ignored. Of equal hashes the last is the fingerprint.
     """
-    rows = [(i, line.strip()) for i, line in enumerate(lines(text))]
-    rows = [(i, line.encode(), line.count(" ") + 1) for i, line in rows if line]
-    hashes = [xxhash.xxh64_intdigest(line) >> 1 for _, line, _ in rows]
-    for at in range(len(rows) - run + 1):
-        own = hashes[at:at + run]
-        if sum(n for _, _, n in rows[at:at + run]) >= least_words:
+    rows = [line for line in map(str.strip, lines(text)) if line]
+    digest = xxhash.xxh64_intdigest
+    hashes, words = [digest(line.encode()) >> 1 for line in rows], [line.count(" ") + 1 for line in rows]
+    counts = map(sum, zip(*(words[i:] for i in range(run))))
+    for first, (own, n) in enumerate(zip(zip(*(hashes[i:] for i in range(run))), counts)):
+        if n >= least_words:
             low = min(own)
-            place = at + run - 1 - own[::-1].index(low)
-            whole = xxhash.xxh3_128_intdigest(b"\n".join(line for _, line, _ in rows[at:at + run]))
-            yield low, place, at, (whole >> 65), (whole & (1 << 63) - 1)
+            yield low, first + run - 1 - own[::-1].index(low), first, own
+
+
+def _marks(run: int, least_words: int):
+    """The fingerprints of each text, one for each place."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"mark": [low for text in batch["text"] for low, _ in {w[:2] for w in windows(text, run, least_words)}]}, dtype="int64")
+
+    return find
 
 
 def _anchors(run: int, least_words: int):
@@ -51,8 +63,9 @@ def _anchors(run: int, least_words: int):
         for batch in batches:
             rows: dict[tuple, list[tuple[int, int, int]]] = {}
             for doc, key, text in zip(batch["id"], batch["text_key"], batch["text"]):
-                for low, place, first, high, rest in windows(text, run, least_words):
-                    rows.setdefault((low, doc, key, place), []).append((first, high, rest))
+                for low, place, first, own in windows(text, run, least_words):
+                    whole = xxhash.xxh3_128_intdigest(struct.pack(f"<{run}Q", *own))
+                    rows.setdefault((low, doc, key, place), []).append((first, whole >> 65, whole & (1 << 63) - 1))
             found = pd.DataFrame([k[:3] for k in rows], columns=["mark", "id", "text_key"])
             yield found.assign(id=found["id"].astype("Int64"), windows=[[{"first": a, "high": b, "rest": c} for a, b, c in w] for w in rows.values()])
 
@@ -71,7 +84,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     window = "array<struct<first: int, high: long, rest: long>>"
     anchors = rows.mapInPandas(_anchors(run, least_words), f"mark long, id long, text_key long, windows {window}")
-    again = anchors.groupBy("mark").count().where("count > 1").select("mark")
+    again = rows.select("text").mapInPandas(_marks(run, least_words), "mark long").groupBy("mark").count().where("count > 1").select("mark")
     places = anchors.join(again, "mark", "left_semi").select("id", "text_key", F.inline("windows"))
     places = cut(places.withColumn("place", F.struct("id", "text_key", "first")))
     earliest = places.groupBy("high", "rest").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest < latest")

@@ -39,7 +39,7 @@ def panel_zero_filled(sales: DataFrame, periods: DataFrame) -> DataFrame:
 def panel_sparse(sales: DataFrame, periods: DataFrame) -> DataFrame:
     """Full grid where absent cells stay unknown, with observed flag, latest metadata and density."""
     s = _indexed(sales.filter(F.col("article_code").isNotNull()), periods)
-    cells = s.groupBy("venue_id", "article_code", "period_index").agg(F.sum("units").alias("units"))
+    cells = s.groupBy("venue_id", "article_code", "period_index").agg(F.sum("units").alias("units"), F.count("*").alias("_rows"))
     meta = s.groupBy("venue_id", "article_code").agg(
         F.max(F.struct("period_index", "article_name", "department_code")).alias("_m"),
         F.count_distinct("period_index").alias("_obs"))
@@ -47,7 +47,7 @@ def panel_sparse(sales: DataFrame, periods: DataFrame) -> DataFrame:
     g = _grid(sales, periods).join(cells, ["venue_id", "article_code", "period_index"], "left") \
         .join(meta, ["venue_id", "article_code"]).join(n_p, "venue_id")
     return g.select("venue_id", "article_code", "period_index", "units",
-                    F.col("units").isNotNull().alias("target_observed"),
+                    F.col("_rows").isNotNull().alias("target_observed"),
                     F.col("_m.article_name").alias("article_name"), F.col("_m.department_code").alias("department_code"),
                     (F.col("_obs") / F.col("_np")).alias("density"), "report_start", "report_end")
 

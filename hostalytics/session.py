@@ -15,6 +15,9 @@ RECOMMENDED_CONF = {
 }
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}  # work folder of each local application that has none set
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "hostalytics",
                   driver_memory: str = "8g") -> SparkSession:
     """Create a session with adaptive execution on; for local runs and tests."""
@@ -31,7 +34,7 @@ def work_dir(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir``. When it is unset and Spark runs in local
     mode, a fresh folder under the system temporary directory is created and
-    registered; on a cluster the setting is required.
+    kept for the session; on a cluster the setting is required.
     """
     conf = spark.sparkContext.getConf()
     path = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
@@ -39,8 +42,8 @@ def work_dir(spark: SparkSession) -> str:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        path = tempfile.mkdtemp(prefix="hostalytics-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        app = spark.sparkContext.applicationId
+        path = _LOCAL_FOLDERS[app] = _LOCAL_FOLDERS.get(app) or tempfile.mkdtemp(prefix="hostalytics-")
     spark.sparkContext.setCheckpointDir(path.rstrip("/") + "/rdd")
     return path.rstrip("/")
 

@@ -72,8 +72,8 @@ def test_booking_state_rules(spark):
 
 
 def test_clause_scores_follow_negation_and_intensifiers(spark):
-    texts = ["Me decepcionaron las croquetas, me parecieron super saladas.", "El camarero muy atento y simpático.",
-             "La comida no estaba mala", "COMIDA RICA, PERO SERVICIO LENTO"]
+    texts = ["El arroz llegó quemado y la mesa estaba muy sucia.", "Una cocinera muy simpática y atenta.",
+             "El vino no era caro", "POSTRE DELICIOSO, PERO SALA RUIDOSA"]
     df = spark.createDataFrame([(f"r{i}", t) for i, t in enumerate(texts)], "review_id string, review_text string")
     rows = reviews.clause_sentiment(df).orderBy("review_id", "clause_no").collect()
     by = {(r.review_id, r.clause_no): r.score for r in rows}
@@ -182,3 +182,21 @@ def test_export_table_writes_three_forms(spark):
     assert [r.l for r in csv] == ['["a","b"]', "[]"]
     assert spark.read.json(f"{folder}/t_sample.json").count() == 1
     assert os.path.isdir(f"{folder}/t_sample.json")
+
+
+def test_best_transform_keeps_large_outliers_apart(spark):
+    from hostalytics.operators.stats import best_transform
+    rows = [(float(x), 1.0 * (x > 10**6)) for x in [*range(9000), 10**7]]
+    best = best_transform(spark.createDataFrame(rows, "rain double, revenue double"), ["rain"]).first()
+    assert best.n == 9001 and abs(best.corr) > 0.999
+
+
+def test_sparse_panel_counts_cells_with_null_units_as_observed(spark):
+    import datetime as dt
+    from hostalytics.operators.panel import panel_sparse
+    day = dt.date(2024, 1, 1)
+    kind = "venue_id long, report_start date, report_end date, article_code long, article_name string, department_code long, units double, amount double"
+    sales = spark.createDataFrame([(1, day, day, 5, "A", 2, None, 1.0)], kind)
+    periods = spark.createDataFrame([(1, 0, day, day)], "venue_id long, period_index int, report_start date, report_end date")
+    row = panel_sparse(sales, periods).first()
+    assert row.target_observed and row.units is None

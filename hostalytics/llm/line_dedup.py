@@ -1,9 +1,10 @@
 """Passages that repeat across documents, found by winnowing over line hashes.
 
-A passage counts as repeated if at least ``run`` lines in a row occur earlier in
-the corpus. Of every window of that many lines the smallest line hash is its
-fingerprint. Only windows whose fingerprint repeats are compared in full; they
-extend the match to both sides of it, and later occurrences are deleted.
+Texts are cut into lines: at line breaks, and after sentences and clauses. From
+every line a window takes in lines until it has ``least_words`` words. The
+smallest line hash of a window is its fingerprint. Only windows whose
+fingerprint repeats are compared in full; overlapping ones extend the match to both
+sides, and later occurrences are deleted.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 
 from hostalytics.llm.components import cut
 
-#: A line ends with a line break, or with a sentence that a space follows; ``CUT`` parts them.
+#: A line ends with a line break, or with a sentence or clause that a space follows; ``CUT`` parts them.
 CUT = "\0"
-ENDS = re.compile(r"(?<=\n)|(?<=[.!?])(?= )")
+ENDS = re.compile(r"(?<=\n)|(?<=[.!?,;])(?= )")
 
 
 def lines(text: str) -> list[str]:
@@ -29,70 +30,81 @@ def lines(text: str) -> list[str]:
     if CUT in text:
         parts = ENDS.split(text)
     else:
-        parts = text.replace("\n", "\n" + CUT).replace(". ", "." + CUT + " ").replace("! ", "!" + CUT + " ").replace("? ", "?" + CUT + " ").split(CUT)
+        text = text.replace("\n", "\n" + CUT)
+        for sign in ".,!?;":
+            text = text.replace(sign + " ", sign + CUT + " ")
+        parts = text.split(CUT)
     return parts if parts[-1] else parts[:-1]
 
 
-def windows(text: str, run: int, least_words: int) -> Iterator[tuple[int, int, int, tuple[int, ...]]]:
-    """(fingerprint, its line, first line, line hashes) of each window of ``run`` lines with enough words.
+def windows(text: str, least_words: int) -> Iterator[tuple[int, int, int, list[int]]]:
+    """(fingerprint, its line, first line, line hashes) of each window.
 
     Blank lines don't count, and white space around a line is ignored. Of equal hashes the last is the fingerprint.
     """
     rows = [line for line in map(str.strip, lines(text)) if line]
     digest = xxhash.xxh64_intdigest
     hashes, words = [digest(line.encode()) >> 1 for line in rows], [line.count(" ") + 1 for line in rows]
-    counts = map(sum, zip(*(words[i:] for i in range(run))))
-    for first, (own, n) in enumerate(zip(zip(*(hashes[i:] for i in range(run))), counts)):
-        if n >= least_words:
-            low = min(own)
-            yield low, first + run - 1 - own[::-1].index(low), first, own
-
-
-def _marks(run: int, least_words: int):
+    end = inside = 0
+    for first in range(len(rows)):
+        while inside < least_words:
+            if end == len(rows):
+                return
+            inside += words[end]
+            end += 1
+        own = hashes[first:end]
+        low = min(own)
+        yield low, end - 1 - own[::-1].index(low), first, own
+        inside -= words[first]
+
+
+def _marks(least_words: int):
     """The fingerprints of each text, one for each place."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"mark": [low for text in batch["text"] for low, _ in {w[:2] for w in windows(text, run, least_words)}]}, dtype="int64")
+            yield pd.DataFrame({"mark": [low for text in batch["text"] for low, _ in {w[:2] for w in windows(text, least_words)}]}, dtype="int64")
 
     return find
 
 
-def _anchors(run: int, least_words: int):
-    """One row per fingerprint and place, with the windows that it stands for."""
+def _anchors(least_words: int):
+    """One row per fingerprint and place, with hashes of the windows that it stands for; these begin at successive lines."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows: dict[tuple, list[tuple[int, int, int]]] = {}
+            rows, hashes = [], []
             for doc, key, text in zip(batch["id"], batch["text_key"], batch["text"]):
-                for low, place, first, own in windows(text, run, least_words):
-                    whole = xxhash.xxh3_128_intdigest(struct.pack(f"<{run}Q", *own))
-                    rows.setdefault((low, doc, key, place), []).append((first, whole >> 65, whole & (1 << 63) - 1))
-            found = pd.DataFrame([k[:3] for k in rows], columns=["mark", "id", "text_key"])
-            yield found.assign(id=found["id"].astype("Int64"), windows=[[{"first": a, "high": b, "rest": c} for a, b, c in w] for w in rows.values()])
+                before = None
+                for low, place, first, own in windows(text, least_words):
+                    if place != before:
+                        rows.append((low, doc, key, first))
+                        hashes.append([])
+                        before = place
+                    hashes[-1].append(xxhash.xxh3_64_intdigest(struct.pack(f"<{len(own)}Q", *own)) - (1 << 63))
+            found = pd.DataFrame(rows, columns=["mark", "id", "text_key", "first"])
+            yield found.assign(id=found["id"].astype("Int64"), windows=hashes)
 
     return find
 
 
-def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = 3, least_words: int = 10) -> DataFrame:
+def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 20) -> DataFrame:
     """Windows that occur earlier in the corpus: ``id``, ``text_key`` (the text's hash) and ``first``, the window's first line that isn't blank.
 
     The order is that of ids, then text hashes, then lines; null ids come first. Rows
-    with the same id and text are one document. Equal windows are found by a
-    128-bit hash, and the earliest is a grouped minimum, so a passage that a third of
+    with the same id and text are one document. Windows are equal if their fingerprints and
+    the hashes of all their lines are, and the earliest is a grouped minimum, so a passage that a third of
     all documents share needs no pairs.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    window = "array<struct<first: int, high: long, rest: long>>"
-    anchors = rows.mapInPandas(_anchors(run, least_words), f"mark long, id long, text_key long, windows {window}")
-    again = rows.select("text").mapInPandas(_marks(run, least_words), "mark long").groupBy("mark").count().where("count > 1").select("mark")
-    places = anchors.join(again, "mark", "left_semi").select("id", "text_key", F.inline("windows"))
-    places = cut(places.withColumn("place", F.struct("id", "text_key", "first")))
-    earliest = places.groupBy("high", "rest").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest < latest")
-    later = places.join(earliest, ["high", "rest"]).where("place > earliest")
-    return later.select("id", "text_key", "first")
+    anchors = rows.mapInPandas(_anchors(least_words), "mark long, id long, text_key long, first int, windows array<long>")
+    again = rows.select("text").mapInPandas(_marks(least_words), "mark long").groupBy("mark").count().where("count > 1").select("mark")
+    places = anchors.join(again, "mark", "left_semi").select("mark", "id", "text_key", "first", F.posexplode("windows").alias("next", "lines"))
+    places = cut(places.select("mark", "lines", F.struct("id", "text_key", (F.col("first") + F.col("next")).alias("first")).alias("place")))
+    earliest = places.groupBy("mark", "lines").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest < latest")
+    return places.join(earliest, ["mark", "lines"]).where("place > earliest").select("place.*")
 
 
-def without_lines(text: Column, firsts: Column, run: int) -> Column:
+def without_lines(text: Column, firsts: Column, least_words: int) -> Column:
     """(text, n_lines, n_removed) after the windows that begin at the given lines are deleted."""
     @F.pandas_udf("text string, n_lines int, n_removed int")
     def drop(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
@@ -100,22 +112,24 @@ def without_lines(text: Column, firsts: Column, run: int) -> Column:
         for text, first in zip(texts, starts):
             parts = lines(text)
             full = [i for i, line in enumerate(parts) if line.strip()]
-            gone = {full[j] for i in (first if first is not None else ()) for j in range(i, i + run)}
+            starts_here = set(first) if first is not None else ()
+            found = windows(text, least_words) if starts_here else ()
+            gone = {full[j] for _, _, i, own in found if i in starts_here for j in range(i, i + len(own))}
             out.append(("".join(line for i, line in enumerate(parts) if i not in gone), len(full), len(gone)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_removed"])
 
     return drop(text, firsts)
 
 
-def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = 3, least_words: int = 10) -> DataFrame:
+def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 20) -> DataFrame:
     """All documents as ``doc`` (the whole row) with ``clean`` (text, n_lines, n_removed): later repeats of a passage are deleted.
 
     The first occurrence of each passage stays, in a document that repeats itself too.
     Null texts count as empty.
     """
-    found = repeated_runs(docs, id_col, text_col, run, least_words).groupBy("id", "text_key").agg(F.collect_set("first").alias("firsts"))
+    found = repeated_runs(docs, id_col, text_col, least_words).groupBy("id", "text_key").agg(F.collect_set("first").alias("firsts"))
     rows = docs.select(F.struct("*").alias("doc"))
     text = F.coalesce(F.col(f"doc.{text_col}"), F.lit(""))
     rows = rows.select("doc", F.col(f"doc.{id_col}").cast("long").alias("own_id"), F.xxhash64(text).alias("own_key"))
     joined = rows.join(found, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key")), "left")
-    return joined.select("doc", without_lines(text, F.col("firsts"), run).alias("clean"))
+    return joined.select("doc", without_lines(text, F.col("firsts"), least_words).alias("clean"))

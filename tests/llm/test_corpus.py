@@ -178,16 +178,26 @@ def test_later_repeats_are_deleted(docs, rows, none):
             continue  # two texts share this id; their order follows from hashes
         parts = line_dedup.lines(text)
         full, gone = [i for i, p in enumerate(parts) if p.strip()], set()
-        for at in range(len(full) - 2):
-            window = tuple(parts[i].strip() for i in full[at:at + 3])
-            gone |= set(full[at:at + 3]) if window in seen else set()
-            seen.add(window)
+        words = [len(parts[i].split()) for i in full]
+        for at in range(len(full)):
+            end = next((e for e in range(at + 1, len(full) + 1) if sum(words[at:e]) >= 4), None)
+            if end:
+                window = tuple(parts[i].strip() for i in full[at:end])
+                gone |= set(full[at:end]) if window in seen else set()
+                seen.add(window)
         expected[doc] = "".join(p for i, p in enumerate(parts) if i not in gone)
-    got = {r.doc_id if r.doc_id is not None else -1: r.text for r in line_dedup.drop_repeated_runs(docs.where("doc_id is null or doc_id <> 7"), least_words=1).select("doc.doc_id", "clean.text").collect()}
+    got = {r.doc_id if r.doc_id is not None else -1: r.text for r in line_dedup.drop_repeated_runs(docs.where("doc_id is null or doc_id <> 7"), least_words=4).select("doc.doc_id", "clean.text").collect()}
     assert got == expected
     assert line_dedup.drop_repeated_runs(none).count() == 0
 
 
+def test_passage_inside_other_texts_is_deleted_once(spark):
+    passage = " ".join(f"word{i}{',' if i % 9 == 8 else ''}" for i in range(55))
+    docs = spark.createDataFrame([(i, f"begin{i} {passage} end{i} here. Own words of text {i}.") for i in range(3)], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_dedup.drop_repeated_runs(docs).select("doc.doc_id", "clean.text").collect()}
+    assert [("word30" in left[i], f"text {i}" in left[i]) for i in range(3)] == [(True, True), (False, True), (False, True)]
+
+
 # The turns are made up for the test.
 def test_snapshots_collapse(spark):
     turns = [(0, "user", "hi"), (1, "assistant", "hello"), (2, "user", "bye <|im_end|>")]

@@ -10,8 +10,9 @@ sides, and later occurrences are deleted.
 from __future__ import annotations
 
 import re
-import struct
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 import xxhash
@@ -37,32 +38,36 @@ def lines(text: str) -> list[str]:
     return parts if parts[-1] else parts[:-1]
 
 
-def windows(text: str, least_words: int) -> Iterator[tuple[int, int, int, list[int]]]:
-    """(fingerprint, its line, first line, line hashes) of each window.
+def windows(text: str, least_words: int) -> Iterator[tuple[int, int, int, tuple[int, ...]]]:
+    """(fingerprint, its line, first line, line hashes) of each window; windows with the same fingerprint line follow each other.
 
     Blank lines don't count, and white space around a line is ignored. Of equal hashes the last is the fingerprint.
     """
     rows = [line for line in map(str.strip, lines(text)) if line]
-    digest = xxhash.xxh64_intdigest
-    hashes, words = [digest(line.encode()) >> 1 for line in rows], [line.count(" ") + 1 for line in rows]
+    hashes, words = tuple(map(xxhash.xxh64_intdigest, rows)), [line.count(" ") + 1 for line in rows]
     end = inside = 0
-    for first in range(len(rows)):
+    place = -1
+    for first, own_words in enumerate(words):
+        if place < first:  # the last fingerprint has left the window
+            left = hashes[end - 1:first - 1 if first else None:-1] if end > first else ()
+            place = end - 1 - left.index(min(left)) if left else first
         while inside < least_words:
             if end == len(rows):
                 return
+            if hashes[end] <= hashes[place]:
+                place = end
             inside += words[end]
             end += 1
-        own = hashes[first:end]
-        low = min(own)
-        yield low, end - 1 - own[::-1].index(low), first, own
-        inside -= words[first]
+        yield hashes[place] >> 1, place, first, hashes[first:end]
+        inside -= own_words
 
 
 def _marks(least_words: int):
     """The fingerprints of each text, one for each place."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"mark": [low for text in batch["text"] for low, _ in {w[:2] for w in windows(text, least_words)}]}, dtype="int64")
+            found = (place for text in batch["text"] for place, _ in groupby(windows(text, least_words), itemgetter(0, 1)))
+            yield pd.DataFrame({"mark": [low for low, _ in found]}, dtype="int64")
 
     return find
 
@@ -79,7 +84,7 @@ def _anchors(least_words: int):
                         rows.append((low, doc, key, first))
                         hashes.append([])
                         before = place
-                    hashes[-1].append(xxhash.xxh3_64_intdigest(struct.pack(f"<{len(own)}Q", *own)) - (1 << 63))
+                    hashes[-1].append(hash(own))  # of integers, so all workers agree
             found = pd.DataFrame(rows, columns=["mark", "id", "text_key", "first"])
             yield found.assign(id=found["id"].astype("Int64"), windows=hashes)
 

@@ -15,6 +15,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,19 +75,23 @@ def _marks(least_words: int):
 
 def _anchors(least_words: int):
     """One row per fingerprint and place, with hashes of the windows that it stands for; these begin at successive lines."""
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, hashes = [], []
-            for doc, key, text in zip(batch["id"], batch["text_key"], batch["text"]):
+            marks, docs, firsts, starts, hashes = [], [], [], [], []
+            for doc, text in enumerate(batch.column("text").to_pylist()):
                 before = None
                 for low, place, first, own in windows(text, least_words):
                     if place != before:
-                        rows.append((low, doc, key, first))
-                        hashes.append([])
+                        marks.append(low)
+                        docs.append(doc)
+                        firsts.append(first)
+                        starts.append(len(hashes))
                         before = place
-                    hashes[-1].append(hash(own))  # of integers, so all workers agree
-            found = pd.DataFrame(rows, columns=["mark", "id", "text_key", "first"])
-            yield found.assign(id=found["id"].astype("Int64"), windows=hashes)
+                    hashes.append(hash(own))  # of integers, so all workers agree
+            found = batch.select(["id", "text_key"]).take(pa.array(docs, pa.int64()))
+            lists = pa.ListArray.from_arrays(pa.array([*starts, len(hashes)], pa.int32()), pa.array(hashes, pa.int64()))
+            columns = {"mark": pa.array(marks, pa.int64()), "id": found.column("id"), "text_key": found.column("text_key"), "first": pa.array(firsts, pa.int32()), "windows": lists}
+            yield pa.RecordBatch.from_pydict(columns)
 
     return find
 
@@ -101,7 +106,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    anchors = rows.mapInPandas(_anchors(least_words), "mark long, id long, text_key long, first int, windows array<long>")
+    anchors = rows.mapInArrow(_anchors(least_words), "mark long, id long, text_key long, first int, windows array<long>")
     again = rows.select("text").mapInPandas(_marks(least_words), "mark long").groupBy("mark").count().where("count > 1").select("mark")
     places = anchors.join(again, "mark", "left_semi").select("mark", "id", "text_key", "first", F.posexplode("windows").alias("next", "lines"))
     places = cut(places.select("mark", "lines", F.struct("id", "text_key", (F.col("first") + F.col("next")).alias("first")).alias("place")))

@@ -108,7 +108,9 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     anchors = rows.mapInArrow(_anchors(least_words), "mark long, id long, text_key long, first int, windows array<long>")
     again = rows.select("text").mapInPandas(_marks(least_words), "mark long").groupBy("mark").count().where("count > 1").select("mark")
-    places = anchors.join(again, "mark", "left_semi").select("mark", "id", "text_key", "first", F.posexplode("windows").alias("next", "lines"))
+    # By the second key both sides are shuffled for this join alone; Spark can then split the partition of a very common line.
+    half = F.pmod("mark", F.lit(2)).alias("half")
+    places = anchors.select("*", half).join(again.select("*", half), ["mark", "half"], "left_semi").select("mark", "id", "text_key", "first", F.posexplode("windows").alias("next", "lines"))
     places = cut(places.select("mark", "lines", F.struct("id", "text_key", (F.col("first") + F.col("next")).alias("first")).alias("place")))
     earliest = places.groupBy("mark", "lines").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest < latest")
     return places.join(earliest, ["mark", "lines"]).where("place > earliest").select("place.*")

@@ -1,7 +1,7 @@
 """Text normalisation as native column expressions.
 
 Spark has no Unicode decomposition function, so accents are removed with
-``translate`` over a table generated at import time from the Latin blocks:
+``translate`` over a table generated at import time from Unicode's own data:
 each character whose compatibility decomposition, with combining marks
 dropped, is one different character maps to that character. Combining marks
 already present in the text are removed by a regular expression.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 def _accent_table() -> tuple[str, str]:
     src, dst = [], []
-    for code in range(0x00A0, 0x0250):
+    for code in range(0x00A0, 0x30000):
         ch = chr(code)
         base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
         if len(base) == 1 and base != ch:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import weekday0
+from .panel import panel_history
 
 
 def temporal_holdout(master: DataFrame, train_share: float = 0.8) -> DataFrame:
@@ -87,6 +88,26 @@ def dish_demand_backtest(sparse: DataFrame, folds: DataFrame) -> DataFrame:
                        F.col("k.model").alias("model"), "y_true", pred.alias("y_pred"))
 
 
+def fold_history(sparse: DataFrame, folds: DataFrame) -> DataFrame:
+    """History features of each fold's observed cells; those of validation cells end at the fold origin.
+
+    A forecast made at the origin can't see units of the validation block, so
+    all its periods share the features of its first one.
+    """
+    keys = ["venue_id", "fold", "article_code"]
+    train = panel_history(sparse).join(folds.filter(F.col("role") == "train"), ["venue_id", "period_index"])
+    obs = sparse.filter("target_observed").select("venue_id", "article_code", "period_index", "units")
+    valid = obs.join(folds.filter(F.col("role") == "valid"), ["venue_id", "period_index"])
+    origin = folds.filter(F.col("role") == "valid").groupBy("venue_id", "fold").agg(F.min("period_index").alias("_s"))
+    age = F.col("_s") - F.col("period_index")
+    known = obs.join(origin, "venue_id").filter(age > 0).groupBy(*keys).agg(
+        F.max(F.when(age == 1, F.col("units"))).alias("lag_1"), F.avg(F.when(age <= 4, F.col("units"))).alias("mean_4"),
+        F.avg(F.when(age <= 8, F.col("units"))).alias("mean_8"), F.avg("units").alias("expanding_mean"),
+        F.count("units").alias("prior_obs"))
+    valid = valid.join(known, keys, "left")
+    return train.select(*valid.columns).unionByName(valid)
+
+
 def demand_metrics(preds: DataFrame, k_max: int = 20) -> DataFrame:
     """Pooled WAPE, bias, MAE, RMSE and mean top-k overlap per period for each model."""
     e = F.col("y_pred") - F.col("y_true")

@@ -311,3 +311,11 @@ def select_logistic(df: DataFrame, features: list[str], label: str, method: str
                 break
     data.unpersist()
     return steps
+
+
+def stratified_folds(df: DataFrame, key: str, label: str, n_folds: int) -> DataFrame:
+    """Add ``_fold`` (from 0): each label's rows are cut at the quantiles of their own key hashes, so all folds have its share."""
+    df = df.withColumn("_hash", F.xxhash64(key).cast("double"))
+    cuts = df.groupBy(label).agg(F.percentile_approx("_hash", [i / n_folds for i in range(1, n_folds)], 10000).alias("_cuts"))
+    fold = F.size(F.filter("_cuts", lambda cut: cut < F.col("_hash")))
+    return df.join(F.broadcast(cuts), label).withColumn("_fold", fold).drop("_hash", "_cuts")  # one row a label

@@ -181,7 +181,8 @@ LOGIT_FEATURES = ["people", "log_lead", "hour", "same_slot", "weekday"]
 
 def _logit_rows(c: Context) -> DataFrame:
     feats = classifier.noshow_features(c.bookings, c.raw.holidays, c.weather)
-    return feats.filter(F.col("status_group").isin("completada", "no_show") & F.col("lead_hours").isNotNull()).withColumn(
+    booked = c.bookings.filter(~F.col("is_walk_in")).select("booking_id")  # a walk-in can't fail to show up
+    return feats.join(booked, "booking_id", "left_semi").filter(F.col("status_group").isin("completada", "no_show") & F.col("lead_hours").isNotNull()).withColumn(
         "label", (F.col("status_group") == "no_show").cast("double"))
 
 
@@ -218,7 +219,7 @@ def stepwise_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kfold_scores(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
-    """R-squared per contiguous date fold for OLS and ROC-AUC per hash fold for the logistic model."""
+    """R-squared per contiguous date fold for OLS and ROC-AUC per stratified fold for the logistic model."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import VectorAssembler
@@ -232,7 +233,7 @@ def kfold_scores(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFr
     rows = linear.fold_r2(t.withColumn("_fold", fold), SUMMARY_FEATURES, "target", "_fold")
     lr_rows = _logit_rows(c).select("booking_id", "label", *LOGIT_FEATURES).dropna()
     lr_rows = VectorAssembler(inputCols=LOGIT_FEATURES, outputCol="features").transform(lr_rows)
-    lr_rows = lr_rows.withColumn("_fold", F.pmod(F.xxhash64("booking_id", "label"), F.lit(n_folds))).cache()
+    lr_rows = linear.stratified_folds(lr_rows, "booking_id", "label", n_folds).cache()
     ev = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
     for f in range(n_folds):
         m = LogisticRegression(labelCol="label", regParam=0.01, maxIter=50).fit(lr_rows.filter(F.col("_fold") != f))
@@ -470,12 +471,11 @@ def poisson_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.regression import GeneralizedLinearRegression
     c = Context(spark, data_dir)
     sparse = panel.panel_sparse(c.sales, c.periods)
-    hist = panel.panel_history(sparse)
-    folds = panel.expanding_folds(c.periods)
     feats = ["lag_1", "mean_4", "mean_8", "expanding_mean", "prior_obs"]
-    rows = hist.select("venue_id", "article_code", "period_index", "units",
-                       *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in feats])
-    rows = VectorAssembler(inputCols=feats, outputCol="features").transform(rows).join(folds, ["venue_id", "period_index"])
+    rows = evaluation.fold_history(sparse, panel.expanding_folds(c.periods)).select(
+        "venue_id", "fold", "role", "article_code", "period_index", "units",
+        *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in feats])
+    rows = VectorAssembler(inputCols=feats, outputCol="features").transform(rows)
     rows = rows.withColumn("units", F.greatest("units", F.lit(0.0))).cache()
     n_folds = [r[0] for r in rows.select("fold").distinct().collect()]
     folder = run_dir(spark, "poisson_demand")
@@ -536,7 +536,7 @@ def noshow_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model matrix of the daily gold table: weather and bookings, dummies of holiday and event class,
+    """Sparse model matrix of the daily gold table: weather and bookings, dummies of holiday and event class,
     and a weather-by-weekend interaction."""
     c = Context(spark, data_dir)
     m = c.master.withColumn("event_class", F.col("event_intensity").cast("string")).withColumn(

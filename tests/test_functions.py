@@ -33,8 +33,8 @@ def test_relative_dates(spark):
 
 
 def test_normalisation(spark):
-    df = spark.createDataFrame([("  Árbol  DE  Niño ",), (None,), ("Ça VA",)], "t string")
-    assert [r[0] for r in df.select(normalize_text(F.col("t"))).collect()] == ["arbol de nino", "", "ca va"]
+    df = spark.createDataFrame([("  Árbol  DE  Niño ",), (None,), ("Ça VA",), ("Phở Việt",)], "t string")
+    assert [r[0] for r in df.select(normalize_text(F.col("t"))).collect()] == ["arbol de nino", "", "ca va", "pho viet"]
     df2 = spark.createDataFrame([("Café-Bar",), ("CAFE BAR",)], "t string")
     assert [r[0] for r in df2.select(alnum_key(F.col("t"))).collect()] == ["cafébar", "cafebar"]
 

@@ -163,11 +163,13 @@ def test_generic_quality_helpers(spark):
 
 def test_design_matrix_drops_first_level(spark):
     from hostalytics.operators.models import design_matrix
-    df = spark.createDataFrame([(1.0, "b", 2.0), (2.0, "a", 3.0), (3.0, "c", None)], "x double, g string, y double")
-    m = design_matrix(df, ["x"], ["g"], [("x", "y")])
-    assert m.columns == ["x", "g=b", "g=c", "x:y"]
-    rows = sorted(m.collect(), key=lambda r: r.x)
-    assert [(r["g=b"], r["g=c"]) for r in rows] == [(1.0, 0.0), (0.0, 0.0), (0.0, 1.0)]
+    df = spark.createDataFrame([(1, 1.0, "b", 2.0), (2, 2.0, "a", 3.0), (3, 3.0, "c", None), (4, 4.0, None, 1.0)],
+                               "k int, x double, g string, y double")
+    m = design_matrix(df, ["x"], ["g"], [("x", "y")], keys=["k"])
+    assert m.columns == ["k", "term", "value"]
+    assert {tuple(r) for r in m.collect()} == {
+        (1, "x", 1.0), (1, "x:y", 2.0), (1, "g=b", 1.0), (2, "x", 2.0), (2, "x:y", 6.0),
+        (3, "x", 3.0), (3, "x:y", None), (3, "g=c", 1.0), (4, "x", 4.0), (4, "x:y", 4.0), (4, "g", None)}
 
 
 def test_export_table_writes_three_forms(spark):
@@ -200,3 +202,44 @@ def test_sparse_panel_counts_cells_with_null_units_as_observed(spark):
     periods = spark.createDataFrame([(1, 0, day, day)], "venue_id long, period_index int, report_start date, report_end date")
     row = panel_sparse(sales, periods).first()
     assert row.target_observed and row.units is None
+
+
+def test_menu_match_needs_two_longer_words_or_the_only_one(spark):
+    catalog = spark.createDataFrame(
+        [(1, "Tarta de queso", False), (2, "Tarta de manzana", False), (3, "Croquetas", False), (4, "Pan", False),
+         (10, "Gran TARTA casera con quesos", True), (11, "Mini croquetas", True)],
+        "article_code bigint, article_name string, on_menu boolean")
+    dishes = spark.createDataFrame([(i,) for i in (1, 1, 2, 3, 4)], "article_code bigint")
+    got = {r.article_code: (r.n_tokens, r.in_menu) for r in reviews.match_menu(dishes, catalog).collect()}
+    assert got == {1: (2, True), 2: (2, False), 3: (1, True), 4: (0, None)}
+    nothing = reviews.match_menu(dishes, catalog.withColumn("on_menu", F.lit(False))).collect()
+    assert {r.in_menu for r in nothing} == {None}
+
+
+def test_invoice_total_line_without_amount_gives_no_total(spark):
+    # made-up words of an invoice whose TOTAL line lost its amount
+    layout = [(10, 10, "CANT"), (30, 10, "DESCRIPCION"), (10, 20, "1,000"), (30, 20, "CAFE"), (60, 20, "1,50"),
+              (80, 20, "1,50"), (10, 50, "BASE"), (10, 70, "TOTAL")]
+    df = spark.createDataFrame([(1, "f.pdf", 1, float(x), float(y), 0.0, 0.0, t) for x, y, t in layout],
+                               "venue_id bigint, document_name string, page int, x0 double, y0 double, x1 double, "
+                               "y1 double, text string")
+    r = invoices.invoice_reconcile(invoices.invoice_lines(df)).first()
+    assert (r.total, r.items_sum, r.n_items) == (None, 1.5, 1)
+
+
+def test_stratified_folds_share_out_a_rare_label(spark):
+    from hostalytics.operators.linear import stratified_folds
+    df = spark.range(2000).select("id", (F.col("id") % 20 == 0).cast("double").alias("label"))
+    sizes = {(r.label, r._fold): r["count"] for r in stratified_folds(df, "id", "label", 5).groupBy("label", "_fold").count().collect()}
+    assert sizes == {(label, fold): n for label, n in ((0.0, 380), (1.0, 20)) for fold in range(5)}
+
+
+def test_validation_history_ends_at_the_fold_origin(spark):
+    from hostalytics.operators.evaluation import fold_history
+    sparse = spark.createDataFrame([(1, 5, i, u, True) for i, u in enumerate([2.0, 4.0, 90.0, 70.0])],
+                                   "venue_id bigint, article_code bigint, period_index int, units double, target_observed boolean")
+    folds = spark.createDataFrame([(1, 1, i, "train" if i < 2 else "valid") for i in range(4)],
+                                  "venue_id bigint, fold int, period_index int, role string")
+    rows = {r.period_index: (r.role, r.units, r.lag_1, r.expanding_mean, r.prior_obs) for r in fold_history(sparse, folds).collect()}
+    assert rows == {0: ("train", 2.0, None, None, 0), 1: ("train", 4.0, 2.0, 2.0, 1),
+                    2: ("valid", 90.0, 4.0, 3.0, 2), 3: ("valid", 70.0, 4.0, 3.0, 2)}

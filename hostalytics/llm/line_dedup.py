@@ -1,10 +1,11 @@
 """Passages that repeat across documents, found by winnowing over line hashes.
 
 Texts are cut into lines: at line breaks, and after sentences and clauses. From
-every line a window takes in lines until it has ``least_words`` words. The
-smallest line hash of a window is its fingerprint. Only windows whose
-fingerprint repeats are compared in full; overlapping ones extend the match to both
-sides, and later occurrences are deleted.
+every line a window takes in lines until it has ``least_words`` words, and to
+every line another one reaches back as far. So windows cover each repeated run of
+whole lines with that many words up to both its ends. The smallest line hash of a
+window that begins at a line is its fingerprint. Only windows whose fingerprint repeats are
+compared in full, and later occurrences are deleted.
 """
 
 from __future__ import annotations
@@ -43,22 +44,30 @@ def windows(text: str, least_words: int) -> Iterator[tuple[int, int, int, tuple[
     """(fingerprint, its line, first line, line hashes) of each window; windows with the same fingerprint line follow each other.
 
     Blank lines don't count, and white space around a line is ignored. Of equal hashes the last is the fingerprint.
+    A window that reaches back from its last line holds the shortest one that begins at the same line. It follows
+    that one and has its fingerprint, because it can repeat only where that one does.
     """
     rows = [line for line in map(str.strip, lines(text)) if line]
     hashes, words = tuple(map(xxhash.xxh64_intdigest, rows)), [line.count(" ") + 1 for line in rows]
     end = inside = 0
-    place = -1
+    place = mark_place = -1
     for first, own_words in enumerate(words):
         if place < first:  # the last fingerprint has left the window
             left = hashes[end - 1:first - 1 if first else None:-1] if end > first else ()
             place = end - 1 - left.index(min(left)) if left else first
-        while inside < least_words:
-            if end == len(rows):
-                return
+        before = end
+        while inside < least_words and end < len(rows):
             if hashes[end] <= hashes[place]:
                 place = end
             inside += words[end]
             end += 1
+        short = inside < least_words
+        if first:  # lines that this window took in without being full are reached back from to the line before
+            for longer in range(before + 1, end + short):
+                yield hashes[mark_place] >> 1, mark_place, first - 1, hashes[first - 1:longer]
+        if short:
+            return
+        mark_place = place
         yield hashes[place] >> 1, place, first, hashes[first:end]
         inside -= own_words
 
@@ -74,63 +83,65 @@ def _marks(least_words: int):
 
 
 def _anchors(least_words: int):
-    """One row per fingerprint and place, with hashes of the windows that it stands for; these begin at successive lines."""
+    """One row per fingerprint and place, with the number of the first window that it stands for and hashes of all of them."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks, docs, firsts, starts, hashes = [], [], [], [], []
+            marks, docs, numbers, starts, hashes = [], [], [], [], []
             for doc, text in enumerate(batch.column("text").to_pylist()):
                 before = None
-                for low, place, first, own in windows(text, least_words):
+                for number, (low, place, _, own) in enumerate(windows(text, least_words)):
                     if place != before:
                         marks.append(low)
                         docs.append(doc)
-                        firsts.append(first)
+                        numbers.append(number)
                         starts.append(len(hashes))
                         before = place
                     hashes.append(hash(own))  # of integers, so all workers agree
             found = batch.select(["id", "text_key"]).take(pa.array(docs, pa.int64()))
             lists = pa.ListArray.from_arrays(pa.array([*starts, len(hashes)], pa.int32()), pa.array(hashes, pa.int64()))
-            columns = {"mark": pa.array(marks, pa.int64()), "id": found.column("id"), "text_key": found.column("text_key"), "first": pa.array(firsts, pa.int32()), "windows": lists}
+            columns = {"mark": pa.array(marks, pa.int64()), "id": found.column("id"), "text_key": found.column("text_key"), "number": pa.array(numbers, pa.int32()), "windows": lists}
             yield pa.RecordBatch.from_pydict(columns)
 
     return find
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 20) -> DataFrame:
-    """Windows that occur earlier in the corpus: ``id``, ``text_key`` (the text's hash) and ``first``, the window's first line that isn't blank.
+    """Windows that occur earlier in the corpus: ``id``, ``text_key`` (the text's hash) and ``window``, its number in the text.
 
-    The order is that of ids, then text hashes, then lines; null ids come first. Rows
+    The order is that of ids, then text hashes, then windows; null ids come first. Rows
     with the same id and text are one document. Windows are equal if their fingerprints and
     the hashes of all their lines are, and the earliest is a grouped minimum, so a passage that a third of
     all documents share needs no pairs.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    anchors = rows.mapInArrow(_anchors(least_words), "mark long, id long, text_key long, first int, windows array<long>")
+    anchors = rows.mapInArrow(_anchors(least_words), "mark long, id long, text_key long, number int, windows array<long>")
     again = rows.select("text").mapInPandas(_marks(least_words), "mark long").groupBy("mark").count().where("count > 1").select("mark")
     # By the second key both sides are shuffled for this join alone; Spark can then split the partition of a very common line.
     half = F.pmod("mark", F.lit(2)).alias("half")
-    places = anchors.select("*", half).join(again.select("*", half), ["mark", "half"], "left_semi").select("mark", "id", "text_key", "first", F.posexplode("windows").alias("next", "lines"))
-    places = cut(places.select("mark", "lines", F.struct("id", "text_key", (F.col("first") + F.col("next")).alias("first")).alias("place")))
+    # Windows are listed one a row only after the checkpoint; that keeps it small.
+    kept = cut(anchors.select("*", half).join(again.select("*", half), ["mark", "half"], "left_semi").drop("half"))
+    places = kept.select("mark", "id", "text_key", "number", F.posexplode("windows").alias("next", "lines"))
+    places = places.select("mark", "lines", F.struct("id", "text_key", (F.col("number") + F.col("next")).alias("window")).alias("place"))
     earliest = places.groupBy("mark", "lines").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest < latest")
     return places.join(earliest, ["mark", "lines"]).where("place > earliest").select("place.*")
 
 
-def without_lines(text: Column, firsts: Column, least_words: int) -> Column:
-    """(text, n_lines, n_removed) after the windows that begin at the given lines are deleted."""
+def without_lines(text: Column, repeated: Column, least_words: int) -> Column:
+    """(text, n_lines, n_removed) after the windows with the given numbers are deleted."""
     @F.pandas_udf("text string, n_lines int, n_removed int")
-    def drop(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def drop(texts: pd.Series, numbers: pd.Series) -> pd.DataFrame:
         out = []
-        for text, first in zip(texts, starts):
+        for text, own_numbers in zip(texts, numbers):
             parts = lines(text)
             full = [i for i, line in enumerate(parts) if line.strip()]
-            starts_here = set(first) if first is not None else ()
-            found = windows(text, least_words) if starts_here else ()
-            gone = {full[j] for _, _, i, own in found if i in starts_here for j in range(i, i + len(own))}
+            again = set(own_numbers) if own_numbers is not None else ()
+            found = windows(text, least_words) if again else ()
+            gone = {full[j] for number, (_, _, i, own) in enumerate(found) if number in again for j in range(i, i + len(own))}
             out.append(("".join(line for i, line in enumerate(parts) if i not in gone), len(full), len(gone)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_removed"])
 
-    return drop(text, firsts)
+    return drop(text, repeated)
 
 
 def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 20) -> DataFrame:
@@ -139,9 +150,9 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     The first occurrence of each passage stays, in a document that repeats itself too.
     Null texts count as empty.
     """
-    found = repeated_runs(docs, id_col, text_col, least_words).groupBy("id", "text_key").agg(F.collect_set("first").alias("firsts"))
+    found = repeated_runs(docs, id_col, text_col, least_words).groupBy("id", "text_key").agg(F.collect_set("window").alias("windows"))
     rows = docs.select(F.struct("*").alias("doc"))
     text = F.coalesce(F.col(f"doc.{text_col}"), F.lit(""))
     rows = rows.select("doc", F.col(f"doc.{id_col}").cast("long").alias("own_id"), F.xxhash64(text).alias("own_key"))
     joined = rows.join(found, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key")), "left")
-    return joined.select("doc", without_lines(text, F.col("firsts"), least_words).alias("clean"))
+    return joined.select("doc", without_lines(text, F.col("windows"), least_words).alias("clean"))

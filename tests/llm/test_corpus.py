@@ -198,6 +198,34 @@ def test_passage_inside_other_texts_is_deleted_once(spark):
     assert [("word30" in left[i], f"text {i}" in left[i]) for i in range(3)] == [(True, True), (False, True), (False, True)]
 
 
+def test_repeats_are_deleted_up_to_their_last_line(spark):
+    long, short = " ".join(f"word{i}" for i in range(45)), " ".join(f"end{i}" for i in range(12))
+    docs = spark.createDataFrame([(i, f"{long}\n{short}\nOwn words of text {i}.") for i in range(2)] + [(2, f"{long}\n{short}")], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_dedup.drop_repeated_runs(docs).select("doc.doc_id", "clean.text").collect()}
+    assert (left[1], left[2]) == ("Own words of text 1.", "") and short in left[0]
+
+
+def test_every_repeated_run_of_whole_lines_is_deleted(spark):
+    rng = random.Random(6)
+    pool = [" ".join(f"w{i}" for _ in range(rng.choice([1, 2, 3, 5, 9, 14]))) for i in range(40)]
+    texts = []
+    for _ in range(60):
+        runs = [pool[at:at + rng.randint(1, 9)] for at in rng.choices(range(38), k=4)]
+        texts.append([line for run in runs for line in [*run, f"own{rng.random()}"]])
+    seen, expected = set(), {}
+    for doc, text in enumerate(texts):
+        gone = set()
+        for at in range(len(text)):
+            for end in range(at + 1, len(text) + 1):
+                run = tuple(text[at:end])
+                if sum(len(line.split()) for line in run) >= 12:
+                    gone |= set(range(at, end)) if run in seen else set()
+                    seen.add(run)
+        expected[doc] = "".join(line + "\n" for i, line in enumerate(text) if i not in gone)
+    docs = spark.createDataFrame([(i, "".join(line + "\n" for line in text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_runs(docs, least_words=12).select("doc.doc_id", "clean.text").collect()} == expected
+
+
 # The turns are made up for the test.
 def test_snapshots_collapse(spark):
     turns = [(0, "user", "hi"), (1, "assistant", "hello"), (2, "user", "bye <|im_end|>")]

@@ -23,14 +23,30 @@ from pyspark.sql import functions as F
 
 from hostalytics.llm.components import cut
 
-#: A line ends with a line break, or with a sentence or clause that a space follows; ``CUT`` parts them.
+#: Scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese, with their marks.
+UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3000-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff00-\uff9f\U00020000-\U0003ffff"
+#: Their sentence and clause marks. Thai and Lao have none and put a space there.
+MARKS = r"、。！，．；？｡､།༎၊။។៕"
+#: A line ends with a line break, or with a sentence or clause that a space follows, or with a mark of those scripts; ``CUT`` parts them.
 CUT = "\0"
-ENDS = re.compile(r"(?<=\n)|(?<=[.!?,;])(?= )")
+ENDS = re.compile(rf"(?<=\n)|(?<=[.!?,;\u0e00-\u0eff])(?=[^\S\r\n])|(?<=[{MARKS}])(?![{MARKS}\s])")
+#: White space besides spaces and line breaks; texts without it and in other scripts are cut and counted faster.
+SPACES = (CUT, "\t", "\v", "\f", "\r", "\x1c", "\x1d", "\x1e", "\x1f", "\x85", "\xa0")
+OTHER = re.compile(rf"[{''.join(SPACES)}  -     {UNSPACED}]")
+SIGN = re.compile(f"[{UNSPACED}]")
 
 
-def lines(text: str) -> list[str]:
-    """Lines of a text; joined they are the text."""
-    if CUT in text:
+def _plain(text: str) -> bool:
+    """Whether a text has only spaces and line breaks between its words, and no script that leaves them out."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return not OTHER.search(text)
+    return not any(space in text for space in SPACES)
+
+
+def _cut(text: str, plain: bool) -> list[str]:
+    if not plain:
         parts = ENDS.split(text)
     else:
         text = text.replace("\n", "\n" + CUT)
@@ -40,6 +56,17 @@ def lines(text: str) -> list[str]:
     return parts if parts[-1] else parts[:-1]
 
 
+def lines(text: str) -> list[str]:
+    """Lines of a text; joined they are the text."""
+    return _cut(text, _plain(text))
+
+
+def count_words(line: str) -> int:
+    """Words between white space; in scripts without spaces every letter counts as one."""
+    signs = () if line.isascii() else SIGN.findall(line)
+    return len(SIGN.sub(" ", line).split()) + sum(map(str.isalnum, signs)) if signs else len(line.split())
+
+
 def windows(text: str, least_words: int) -> Iterator[tuple[int, int, int, tuple[int, ...]]]:
     """(fingerprint, its line, first line, line hashes) of each window; windows with the same fingerprint line follow each other.
 
@@ -47,8 +74,10 @@ def windows(text: str, least_words: int) -> Iterator[tuple[int, int, int, tuple[
     A window that reaches back from its last line holds the shortest one that begins at the same line. It follows
     that one and has its fingerprint, because it can repeat only where that one does.
     """
-    rows = [line for line in map(str.strip, lines(text)) if line]
-    hashes, words = tuple(map(xxhash.xxh64_intdigest, rows)), [line.count(" ") + 1 for line in rows]
+    plain = _plain(text)
+    rows = [line for line in map(str.strip, _cut(text, plain)) if line]
+    hashes = tuple(map(xxhash.xxh64_intdigest, rows))
+    words = [line.count(" ") + 1 for line in rows] if plain and "  " not in text else list(map(count_words, rows))
     end = inside = 0
     place = mark_place = -1
     for first, own_words in enumerate(words):

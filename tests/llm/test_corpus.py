@@ -226,6 +226,22 @@ def test_every_repeated_run_of_whole_lines_is_deleted(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_runs(docs, least_words=12).select("doc.doc_id", "clean.text").collect()} == expected
 
 
+@pytest.mark.parametrize("passage", ["山中有一座古老的寺庙，每天清晨钟声响起。远处的河水慢慢流向大海。", "ภูเขาสูงมีวัดเก่า แม่น้ำไหลลงสู่ทะเลทุกวัน ", "\t".join(f"word{i}" for i in range(30)) + ".\t"])
+def test_repeats_without_spaces_are_deleted(spark, passage):
+    docs = spark.createDataFrame([(i, f"{passage}Own{i} words") for i in range(2)], "doc_id long, text string")
+    left = {r.doc_id: r.text.strip() for r in line_dedup.drop_repeated_runs(docs).select("doc.doc_id", "clean.text").collect()}
+    assert left == {0: f"{passage}Own0 words", 1: "Own1 words"}
+
+
+def test_lines_and_words_of_odd_texts():
+    assert line_dedup.lines("你好，世界！？\n再见。a.\tb, c") == ["你好，", "世界！？\n", "再见。", "a.", "\tb,", " c"]
+    assert [line_dedup.count_words(t) for t in ("a  b\tc", "iPhone 的价格，好", "é\xa0b", "-")] == [3, 5, 2, 1]
+    rng = random.Random(8)
+    for _ in range(300):
+        text = "".join(rng.choices("ab é.,!?;\n ", k=40))
+        assert line_dedup.lines(text) == line_dedup.lines(text + "\t")[:-1] + [line_dedup.lines(text + "\t")[-1][:-1]] or text[-1] in ".,!?;\n"
+
+
 # The turns are made up for the test.
 def test_snapshots_collapse(spark):
     turns = [(0, "user", "hi"), (1, "assistant", "hello"), (2, "user", "bye <|im_end|>")]

@@ -146,6 +146,14 @@ def test_personal_data_spans(spark):
         [("iban", "GB82 WEST 1234 5698 7654 32")], [("email", "a@b.c"), ("email", "_x@d.e")]]
 
 
+# The account numbers are published examples, the texts are made up for the test.
+def test_account_numbers_before_capitals_and_digits(spark):
+    numbers = ["ES91 2100 0418 4502 0005 1332", "DE89370400440532013000", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    texts = [f"{number}{after}" for number in numbers for after in (" Banco", " BIC ABCD", " 2024", ".", "")]
+    found = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1).select(pii.find_personal_data(F.col("t"))).collect()]
+    assert [[t[s.start:s.end] for s in spans if s.kind == "iban"] for t, spans in zip(texts, found)] == [[number] for number in numbers for _ in range(5)]
+
+
 def test_secrets_and_their_trigrams(spark):
     texts = ['Api_Key = "abc123x" tokenx', "AKIA" + "A" * 16 + " AKIASHORT", "ñ " + "0a" * 12, "password: abc", "secret=1 secret:abcdefg", None, ""]
     found = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1).select(secrets.find_secrets(F.col("t"))).collect()]

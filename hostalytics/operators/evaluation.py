@@ -197,13 +197,23 @@ def classifier_baselines(split: DataFrame) -> DataFrame:
     return long.select("booking_id", "k.model", F.col("label").cast("int").alias("label"), F.col("k.score").cast("double").alias("score"))
 
 
-def _score_counts(scores: DataFrame, by: list[str]) -> DataFrame:
-    """Positives and negatives at or above each distinct score, per group."""
+def _score_counts(scores: DataFrame, by: list[str], ranges: int = 200) -> DataFrame:
+    """Positives and negatives at or above each distinct score, per group; ``_p`` and ``_n`` are those at the score itself.
+
+    Sums run inside ranges of scores and are offset by the sums of all higher ranges, so no task sorts a whole group.
+    """
     g = scores.groupBy(*by, "score").agg(F.sum("label").alias("_p"), F.sum(1 - F.col("label")).alias("_n"))
+    edges = g.agg(F.percentile_approx("score", [i / ranges for i in range(1, ranges)], 10000)).first()[0] or []
+    higher = F.size(F.filter(F.array(*map(F.lit, sorted(set(edges)))).cast("array<double>"), lambda e: e > F.col("score")))
+    g = g.withColumn("_b", F.when(F.col("score").isNull(), ranges).otherwise(higher))
     part = Window.partitionBy(*by)
-    w = part.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    return g.select(*by, "score", F.sum("_p").over(w).alias("tp"), F.sum("_n").over(w).alias("fp"),
-                    F.sum("_p").over(part).alias("P"), F.sum("_n").over(part).alias("N"))
+    before = part.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per = g.groupBy(*by, "_b").agg(F.sum("_p").alias("_bp"), F.sum("_n").alias("_bn")).select(
+        *by, "_b", F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_op"), F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"),
+        F.sum("_bp").over(part).alias("P"), F.sum("_bn").over(part).alias("N"))
+    w = Window.partitionBy(*by, "_b").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return g.join(F.broadcast(per), [*by, "_b"]).select(
+        *by, "score", "_p", "_n", (F.col("_op") + F.sum("_p").over(w)).alias("tp"), (F.col("_on") + F.sum("_n").over(w)).alias("fp"), "P", "N")
 
 
 def roc_and_cutoff(scores: DataFrame, cutoff: float = 0.5) -> DataFrame:
@@ -213,9 +223,9 @@ def roc_and_cutoff(scores: DataFrame, cutoff: float = 0.5) -> DataFrame:
                    F.try_divide(F.col("fp"), F.col("N")).alias("fpr"))
     start = scores.sparkSession.createDataFrame([(None, 0.0, 0.0)], "threshold double, tpr double, fpr double")
     allp = start.unionByName(pts)
-    w = Window.orderBy(F.col("fpr"), F.col("tpr"))
-    seg = allp.select("*", F.lag("fpr").over(w).alias("_f0"), F.lag("tpr").over(w).alias("_t0"))
-    auc = seg.agg(F.sum((F.col("fpr") - F.col("_f0")) * (F.col("tpr") + F.col("_t0")) / 2).alias("auc"))
+    # The point before is that without the positives and negatives at the score itself.
+    area = F.try_divide(F.col("_n"), F.col("N")) * F.try_divide(2 * F.col("tp") - F.col("_p"), F.col("P")) / 2
+    auc = c.agg(F.sum(area).alias("auc"))
     pos = F.col("score") > cutoff
     y = F.col("label") == 1
     cm = scores.agg(F.count_if(pos & y).alias("tp"), F.count_if(pos & ~y).alias("fp"),

@@ -243,3 +243,20 @@ def test_validation_history_ends_at_the_fold_origin(spark):
     rows = {r.period_index: (r.role, r.units, r.lag_1, r.expanding_mean, r.prior_obs) for r in fold_history(sparse, folds).collect()}
     assert rows == {0: ("train", 2.0, None, None, 0), 1: ("train", 4.0, 2.0, 2.0, 1),
                     2: ("valid", 90.0, 4.0, 3.0, 2), 3: ("valid", 70.0, 4.0, 3.0, 2)}
+
+
+def test_roc_points_are_summed_in_several_tasks(spark):
+    from hostalytics.operators import evaluation
+
+    made = [(i, (i * 37 % 500) / 500, int(i * 7 % 11 < 4)) for i in range(900)]
+    scores = spark.createDataFrame(made, "booking_id long, score double, label int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = evaluation._score_counts(scores, []).select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({r.task for r in counts}) > 1 and len(counts) == 500
+    assert all((r.tp, r.fp) == tuple(sum(y == want for _, s, y in made if s >= r.score) for want in (1, 0)) for r in counts)
+    ones, zeros = [s for _, s, y in made if y], [s for _, s, y in made if not y]
+    area = sum((a > b) + (a == b) / 2 for a in ones for b in zeros) / len(ones) / len(zeros)
+    assert abs(evaluation.roc_and_cutoff(scores).where("kind = 'summary'").first().auc - area) < 1e-9

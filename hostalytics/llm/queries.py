@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostalytics.llm import bpe, chat, exact_dedup, line_dedup, mixing, pii, secrets, simhash, topk, toxicity
+from hostalytics.llm import bpe, chat, exact_dedup, licenses, line_dedup, mixing, pii, secrets, simhash, topk, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +88,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged conversations without snapshots of longer ones, as training texts."""
     return chat.render(_table(spark, data_dir, "conversations"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that each document names or quotes, with the places of the best-known names and a score for the fullest notice."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.xxhash64("text").alias("digest"), "text")
+    found = licenses.find_licenses(docs, ["doc_id", "digest"])
+    named = F.col("notice") < len(licenses.NAMES)
+    labels = lambda of: F.array_join(F.array_sort(F.collect_set(of)), ",")
+    by_doc = found.groupBy(F.col("doc_id").alias("id"), F.col("digest").alias("of")).agg(
+        F.count_if(named).alias("n_base"), F.min(F.when(named, F.col("first_word"))).alias("first_word"), F.max(F.when(named, F.col("first_word"))).alias("last_word"),
+        labels(F.when(named, F.col("label"))).alias("base_labels"), labels(F.col("label")).alias("labels"), F.max("share").alias("score"))
+    sizes = docs.select("doc_id", "digest", F.size(licenses.words(F.col("text"))).cast("long").alias("n_words"))
+    rows = sizes.join(by_doc, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of")), "left")
+    return rows.select("doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
+                       *(F.coalesce(c, F.lit("")).alias(c) for c in ("base_labels", "labels")), F.coalesce("score", F.lit(0.0)).alias("score"))

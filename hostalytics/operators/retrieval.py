@@ -72,3 +72,32 @@ def tfidf_search(queries: DataFrame, postings: DataFrame, idf: DataFrame, k: int
     w = Window.partitionBy("prompt_id").orderBy(F.col("score").desc(), F.col("chunk_id"))
     return s.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
         "prompt_id", "rank", "chunk_id", "score")
+
+
+def document_chunks(lines: DataFrame) -> DataFrame:
+    """Sections of markdown documents as titled texts, from one row per line (document_name, venue_id, row_no, line).
+
+    The first line is the title if it starts with '#', otherwise the document's name
+    is. Second-level headings open a section; lines above the first one form one
+    without a heading. A document without any filled section stays whole.
+    """
+    order = Window.partitionBy("document_name").orderBy("row_no")
+    number, opens = F.row_number().over(order), F.sum(F.col("line").startswith("## ").cast("int")).over(order)
+    first_opens = F.first(F.col("line").startswith("## ").cast("int")).over(order)
+    rows = lines.select("*", F.when(number == 1, -1).otherwise(opens - first_opens).alias("section"))
+    stripped = lambda line: F.trim(F.regexp_replace(line, "^#+", ""))
+    sections = rows.groupBy("document_name", "section").agg(F.min("venue_id").alias("venue_id"), F.array_sort(F.collect_list(F.struct("row_no", "line"))).alias("own"))
+    headed = F.col("section") > 0
+    body = F.array_join(F.slice("own.line", F.when(headed, 2).otherwise(1), F.size("own")), "\n")
+    sections = sections.select("document_name", "venue_id", "section", F.when(headed, stripped(F.get("own.line", F.lit(0)))).alias("heading"),
+                               F.regexp_replace(body, r"^\s+|\s+$", "").alias("body"), F.array_join("own.line", "\n").alias("whole"))
+    documents = sections.groupBy("document_name").agg(F.min("venue_id").alias("venue_id"), F.max(F.when(F.col("section") < 0, F.col("whole"))).alias("first"),
+                                                      F.array_sort(F.collect_list(F.struct("section", "heading", "body", "whole"))).alias("parts"))
+    name = F.regexp_replace(F.regexp_replace("document_name", "^.*/", ""), r"\.md$", "")
+    documents = documents.withColumn("title", F.when(F.col("first").startswith("#"), stripped(F.col("first"))).otherwise(name))
+    documents = documents.withColumn("kept", F.filter("parts", lambda p: (p["section"] >= 0) & (p["body"] != "")))
+    text = lambda p: F.concat(F.lit("# "), F.col("title"), F.lit("\n"), F.coalesce(F.concat(F.lit("## "), p["heading"], F.lit("\n")), F.lit("")), p["body"])
+    chunks = F.transform("kept", lambda p, i: F.struct((i + 1).cast("int").alias("chunk_no"), p["heading"].alias("heading"), text(p).alias("text")))
+    whole = F.array(F.struct(F.lit(1).alias("chunk_no"), F.lit(None).cast("string").alias("heading"), F.array_join("parts.whole", "\n").alias("text")))
+    return documents.select("document_name", "venue_id", F.explode(F.when(F.size("kept") > 0, chunks).otherwise(whole)).alias("chunk")).select(
+        "document_name", "chunk.chunk_no", "venue_id", "chunk.heading", "chunk.text")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import calendar, evaluation, features, gold, panel, quality, retrieval, reviews, silver, stats
 from ..sources import invoices, weather
 from ..sources.tables import DATE_COLUMN, REQUIRED
-from ..session import run_dir
+from ..session import layer_dir
 from .context import Context
 from .layers import merge_by_key, write_bronze, write_table
 
@@ -22,54 +22,54 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ["till_tickets", "tip_lines", "article_sales", "bookings", "booking_changes", "local_events",
              "weather_lines", "invoice_words", "reviews", "assistant_answers", "catalog_articles", "holidays"]
     tables = {n: getattr(c.raw, n) for n in names}
-    write_bronze(spark, tables, REQUIRED, run_dir(spark, "bronze"))
+    write_bronze(spark, tables, REQUIRED, f"{layer_dir(spark, data_dir)}/bronze")
     return quality.bronze_audit(tables, REQUIRED, DATE_COLUMN)
 
 
 def silver_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_table(spark, silver.silver_tickets(Context(spark, data_dir).raw.till_tickets), "silver_tickets")
+    return write_table(spark, silver.silver_tickets(Context(spark, data_dir).raw.till_tickets), "silver_tickets", layer_dir(spark, data_dir))
 
 
 def silver_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_table(spark, silver.silver_tips(Context(spark, data_dir).raw.tip_lines), "silver_tips")
+    return write_table(spark, silver.silver_tips(Context(spark, data_dir).raw.tip_lines), "silver_tips", layer_dir(spark, data_dir))
 
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_table(spark, Context(spark, data_dir).sales, "silver_sales")
+    return write_table(spark, Context(spark, data_dir).sales, "silver_sales", layer_dir(spark, data_dir))
 
 
 def silver_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Context(spark, data_dir).bookings.select(*silver.SILVER_BOOKING_COLUMNS)
-    return write_table(spark, b, "silver_bookings")
+    return write_table(spark, b, "silver_bookings", layer_dir(spark, data_dir))
 
 
 def weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
-    folder = run_dir(spark, "weather")
-    write_table(spark, weather.weather_errors(c.raw.weather_lines), "skipped_files", folder=folder)
-    return write_table(spark, c.weather, "weather_daily", folder=folder)
+    folder = layer_dir(spark, data_dir)
+    write_table(spark, weather.weather_errors(c.raw.weather_lines), "skipped_files", folder)
+    return write_table(spark, c.weather, "weather_daily", folder)
 
 
 def weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_table(spark, weather.weather_hourly(Context(spark, data_dir).raw.weather_lines), "weather_hourly")
+    return write_table(spark, weather.weather_hourly(Context(spark, data_dir).raw.weather_lines), "weather_hourly", layer_dir(spark, data_dir))
 
 
 def silver_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
-    return write_table(spark, silver.silver_calendars(c.raw.local_events, c.raw.holidays), "silver_calendars")
+    return write_table(spark, silver.silver_calendars(c.raw.local_events, c.raw.holidays), "silver_calendars", layer_dir(spark, data_dir))
 
 
 def booking_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest valid state per booking, merged into the bookings table by booking_id; rejections written."""
     state, rejected = silver.booking_state(Context(spark, data_dir).raw.booking_changes, return_rejected=True)
-    folder = run_dir(spark, "booking_store")
-    write_table(spark, rejected, "rejected_changes", folder=folder)
-    return merge_by_key(spark, state, f"{folder}/bookings", "booking_id")
+    folder = layer_dir(spark, data_dir)
+    write_table(spark, rejected, "rejected_changes", folder)
+    return merge_by_key(spark, state, "bookings", folder, "booking_id")
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(spark, invoices.invoice_lines(Context(spark, data_dir).raw.invoice_words).drop("venue_id"),
-                       "invoice_lines")
+                       "invoice_lines", layer_dir(spark, data_dir))
 
 
 def invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +78,14 @@ def invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_items(spark: SparkSession, data_dir: str) -> DataFrame:
     items = invoices.invoice_items(invoices.invoice_lines(Context(spark, data_dir).raw.invoice_words))
-    return write_table(spark, items, "invoice_items")
+    return write_table(spark, items, "invoice_items", layer_dir(spark, data_dir))
 
 
 def invoice_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = invoices.invoice_reconcile(invoices.invoice_lines(Context(spark, data_dir).raw.invoice_words))
-    folder = run_dir(spark, "invoices")
-    out = write_table(spark, rec, "invoice_headers", folder=folder)
-    write_table(spark, invoices.invoice_errors(out), "invoice_errors", folder=folder)
+    folder = layer_dir(spark, data_dir)
+    out = write_table(spark, rec, "invoice_headers", folder)
+    write_table(spark, invoices.invoice_errors(out), "invoice_errors", folder)
     return out
 
 
@@ -154,7 +154,7 @@ def events_on_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold daily table, checked for unique (venue_id, date) and written partitioned by venue."""
     m = gold.assert_unique(Context(spark, data_dir).master, ["venue_id", "date"])
-    return write_table(spark, m, "gold_daily", partition_by=["venue_id"])
+    return write_table(spark, m, "gold_daily", layer_dir(spark, data_dir), partition_by=["venue_id"])
 
 
 def period_exogenous(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,9 +391,9 @@ def _backtest(c: Context) -> DataFrame:
 
 def dish_demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest predictions, written with their pooled metrics per model."""
-    folder = run_dir(spark, "backtest")
-    preds = write_table(spark, _backtest(Context(spark, data_dir)), "predictions", folder=folder)
-    write_table(spark, evaluation.demand_metrics(preds), "metrics", folder=folder)
+    folder = layer_dir(spark, data_dir)
+    preds = write_table(spark, _backtest(Context(spark, data_dir)), "backtest_predictions", folder)
+    write_table(spark, evaluation.demand_metrics(preds), "backtest_metrics", folder)
     return preds
 
 
@@ -470,9 +470,9 @@ def day_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def unify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unified reviews, written with the list of removed duplicates."""
     kept, dups = reviews.unify_reviews(Context(spark, data_dir).raw.reviews, return_duplicates=True)
-    folder = run_dir(spark, "reviews")
-    write_table(spark, dups.select(*reviews.UNIFIED_COLUMNS), "removed_duplicates", folder=folder)
-    return write_table(spark, kept.select(*reviews.UNIFIED_COLUMNS), "reviews_unified", folder=folder)
+    folder = layer_dir(spark, data_dir)
+    write_table(spark, dups.select(*reviews.UNIFIED_COLUMNS), "removed_duplicates", folder)
+    return write_table(spark, kept.select(*reviews.UNIFIED_COLUMNS), "reviews_unified", folder)
 
 
 def canonical_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,7 +494,7 @@ def clause_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_table(spark, Context(spark, data_dir).aspects, "aspect_mentions")
+    return write_table(spark, Context(spark, data_dir).aspects, "aspect_mentions", layer_dir(spark, data_dir))
 
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -551,9 +551,9 @@ def review_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_index(spark: SparkSession, data_dir: str) -> DataFrame:
     postings, idf = retrieval.tfidf_index(retrieval.review_chunks(Context(spark, data_dir).unified))
-    folder = run_dir(spark, "tfidf")
-    write_table(spark, idf, "idf", folder=folder)
-    return write_table(spark, postings, "postings", folder=folder)
+    folder = layer_dir(spark, data_dir)
+    write_table(spark, idf, "tfidf_terms", folder)
+    return write_table(spark, postings, "tfidf_postings", folder)
 
 
 def tfidf_search(spark: SparkSession, data_dir: str) -> DataFrame:

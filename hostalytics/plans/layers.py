@@ -1,4 +1,4 @@
-"""Writers of the layer tables: snapshots overwrite whole, gold is partitioned by venue.
+"""Writers of the layer tables, which have one place for each data folder; gold is partitioned by venue.
 
 Every writer returns the table read back from storage, which also cuts the
 plan's lineage for later steps.
@@ -9,20 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import run_dir
 
+def write_table(spark: SparkSession, df: DataFrame, name: str, folder: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table ``name`` under ``folder`` and read it back.
 
-def write_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                folder: str | None = None) -> DataFrame:
-    """Overwrite one table under ``folder`` (a new run folder when not given) and read it back."""
-    path = f"{folder or run_dir(spark, 'tables')}/{name}"
-    w = df.write.mode("overwrite")
+    The rows go to a new version folder that readers take up once it is complete,
+    so a failed write changes nothing and a reader of the last version isn't disturbed.
+    """
+    versions = _versions(spark, f"{folder}/{name}", complete=False)
+    path = f"{folder}/{name}/v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def read_layer(spark: SparkSession, name: str, folder: str) -> DataFrame | None:
+    """The current version of a table, or None if it was never written."""
+    versions = _versions(spark, f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/{name}/{versions[-1]}") if versions else None
+
+
 def write_bronze(spark: SparkSession, tables: dict[str, DataFrame], required: dict[str, list[str]],
                  folder: str) -> None:
     """One bronze snapshot per entity with its complete rows; incomplete rows go to a quarantine table."""
@@ -30,40 +38,30 @@ def write_bronze(spark: SparkSession, tables: dict[str, DataFrame], required: di
     bad_all = None
     for name, df in tables.items():
         kept, bad = quarantine_split(df, required.get(name) or [df.columns[0]])
-        kept.write.mode("overwrite").parquet(f"{folder}/{name}")
+        write_table(spark, kept, name, folder)
         b = bad.select(F.lit(name).alias("table_name"), "reason", F.to_json(F.struct(*df.columns)).alias("row"))
         bad_all = b if bad_all is None else bad_all.unionByName(b)
     if bad_all is not None:
-        bad_all.write.mode("overwrite").parquet(f"{folder}/_quarantine")
+        write_table(spark, bad_all, "quarantine", folder)
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
+def _versions(spark: SparkSession, path: str, complete: bool = True) -> list[str]:
+    """Version folders of a table in order; a complete one has Spark's success marker."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return []
-    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
-    return sorted(n for n in names if n.startswith("v") and n[1:].isdigit())
+    found = [st.getPath() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(v.getName() for v in found if v.getName()[1:].isdigit() and (not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))))
 
 
-def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str) -> DataFrame:
-    """Upsert ``updates`` into the versioned Parquet table at ``path`` by ``key``.
-
-    New rows replace old rows of the same key; the merged table is written as
-    the next version folder, so readers of the previous version are not
-    disturbed and a failed write leaves the previous version current.
-    """
-    versions = _versions(spark, path)
-    cols = updates.columns
-    if versions:
-        old = spark.read.parquet(f"{path}/{versions[-1]}").select(*cols)
-        merged = old.join(updates.select(key), key, "left_anti").unionByName(updates)
-    else:
-        merged = updates
-    target = f"{path}/v{len(versions) + 1:06d}"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(*cols)
+def merge_by_key(spark: SparkSession, updates: DataFrame, name: str, folder: str, key: str) -> DataFrame:
+    """Upsert ``updates`` into the table ``name`` by ``key``: new rows replace old rows of the same key."""
+    old = read_layer(spark, name, folder)
+    if old is not None:
+        updates = old.select(*updates.columns).join(updates.select(key), key, "left_anti").unionByName(updates)
+    return write_table(spark, updates, name, folder)
 
 
 def export_table(df: DataFrame, folder: str, name: str, sample_rows: int = 20) -> None:

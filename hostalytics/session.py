@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -51,3 +52,9 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new sub-folder of the work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def layer_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the tables and models made from one data folder; every job and every run finds the same one."""
+    name = data_dir.rstrip("/")
+    return f"{work_dir(spark)}/layers/{name.rsplit('/', 1)[-1]}-{hashlib.sha256(name.encode()).hexdigest()[:12]}"

@@ -80,6 +80,22 @@ SCHEMAS: dict[str, T.StructType] = {
         ("answer_id", T.StringType()), ("provider", T.StringType()), ("prompt_id", T.StringType()),
         ("category", T.StringType()), ("prompt_text", T.StringType()), ("response_text", T.StringType()),
         ("simulated", T.BooleanType()), ("error", T.StringType())]),
+    "sheet_rows": _schema([
+        ("venue_id", T.LongType()), ("source_file", T.StringType()), ("row_no", T.IntegerType()),
+        ("cells", T.ArrayType(T.StringType()))]),
+    "column_mappings": _schema([
+        ("mapping_id", T.StringType()), ("venue_id", T.LongType()), ("source_file", T.StringType()), ("entity", T.StringType()),
+        ("header_row", T.IntegerType()), ("day_first", T.BooleanType()), ("confidence", T.DoubleType()), ("approved", T.BooleanType()),
+        ("columns", T.ArrayType(_schema([("source", T.StringType()), ("target", T.StringType())])))]),
+    "review_engagement": _schema([
+        ("engagement_id", T.StringType()), ("venue_id", T.LongType()), ("author", T.StringType()), ("review_text", T.StringType()),
+        ("is_local_guide", T.BooleanType()), ("author_n_reviews", T.LongType()), ("author_n_photos", T.LongType()),
+        ("reactions", T.LongType()), ("ate_there", T.BooleanType()), ("edited", T.BooleanType())]),
+    "advisor_requests": _schema([
+        ("request_id", T.LongType()), ("venue_id", T.LongType()), ("kind", T.StringType()), ("date_from", T.DateType()),
+        ("date_to", T.DateType()), ("article_code", T.LongType()), ("temperature_max", T.DoubleType()), ("temperature_min", T.DoubleType()),
+        ("temperature_mean", T.DoubleType()), ("precipitation_mm", T.DoubleType()), ("precipitation_hours", T.DoubleType()),
+        ("wind_speed_max", T.DoubleType()), ("sunshine_h", T.DoubleType()), ("event_intensity", T.LongType())]),
 }
 
 # Columns a row must carry to enter the bronze layer; other rows are quarantined.

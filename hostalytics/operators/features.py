@@ -114,11 +114,23 @@ def _with_int_flags(df: DataFrame) -> DataFrame:
                             for c in ["is_holiday", "holiday_tomorrow", "holiday_yesterday", "bridge"]])
 
 
+def revenue_history(horizon: int = 1) -> list:
+    """History columns of the revenue model."""
+    return history_columns("revenue", ["venue_id"], "date", horizon)
+
+
+def ticket_history(horizon: int = 1) -> list:
+    """History columns of the average-ticket model; the rows need ``_avg``, the day's average ticket."""
+    sources = [("_avg", "ticket_"), ("revenue", "revenue_"), ("n_tickets", "count_"), ("median_ticket", "median_")]
+    return [column for name, prefix in sources
+            for column in history_columns(name, ["venue_id"], "date", horizon, lags=(1, 7), mean_windows=(7, 28), spread_windows=(7,), prefix=prefix)]
+
+
 def revenue_features(master: DataFrame, weather: DataFrame, holidays: DataFrame, bookings_all: DataFrame,
                      horizon: int = 1, weekend_days=(4, 5), with_history: bool = True) -> DataFrame:
     """Daily revenue feature table per venue: calendar, holidays, events, weather, advance bookings and history."""
     m = _with_int_flags(_context_columns(master, weather, holidays, bookings_all, weekend_days))
-    hist = history_columns("revenue", ["venue_id"], "date", horizon) if with_history else []
+    hist = revenue_history(horizon) if with_history else []
     return m.select("venue_id", "date", F.col("revenue").alias("target"), *CONTEXT_FEATURES, *hist)
 
 
@@ -127,9 +139,5 @@ def ticket_features(master: DataFrame, weather: DataFrame, holidays: DataFrame,
     """Daily average-ticket feature table with history of ticket, revenue, ticket count and median."""
     m = _with_int_flags(_context_columns(master, weather, holidays, bookings_all, weekend_days))
     m = m.withColumn("_avg", F.col("revenue") / F.col("n_tickets"))
-    hist = []
-    if with_history:
-        for col, p in [("_avg", "ticket_"), ("revenue", "revenue_"), ("n_tickets", "count_"), ("median_ticket", "median_")]:
-            hist += history_columns(col, ["venue_id"], "date", horizon, lags=(1, 7), mean_windows=(7, 28),
-                                    spread_windows=(7,), prefix=p)
+    hist = ticket_history(horizon) if with_history else []
     return m.select("venue_id", "date", F.col("_avg").alias("target"), *CONTEXT_FEATURES, *hist)

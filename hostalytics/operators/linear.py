@@ -269,6 +269,46 @@ def _logit_loglik(df: DataFrame, features: list[str], label: str) -> tuple[float
     return float(ll), n
 
 
+MISSING_LEVEL = "sin dato"
+
+
+def logistic_term_importance(df: DataFrame, numeric: list[str], categorical: list[str], label: str) -> list[tuple]:
+    """(term, pseudo R-squared of all terms, without the term, loss) of an L2 logistic model, refitted without each term.
+
+    A categorical term has a 0/1 column for each level but the first in order; null
+    is a level of its own. The penalty is half the sum of squared coefficients on
+    the summed log-loss. Nothing is returned if the label has one value.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+    levels = [F.coalesce(F.col(c).cast("string"), F.lit(MISSING_LEVEL)).alias(c) for c in categorical]
+    rows = df.select(*(F.col(c).cast("double").alias(c) for c in numeric), *levels, F.col(label).cast("double").alias("_label")).dropna()
+    rows = rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias("_rows")).cache()
+    known = rows.agg(F.sum("_rows"), F.sum(F.col("_rows") * F.col("_label")), *(F.array_sort(F.collect_set(c)) for c in categorical)).first()
+    total, positive = known[0] or 0.0, known[1] or 0.0
+    if not 0 < positive < total:
+        return []
+    columns = {c: [F.col(c)] for c in numeric}
+    columns |= {c: [(F.col(c) == level).cast("double") for level in own[1:]] for c, own in zip(categorical, known[2:])}
+    base = positive * math.log(positive / total) + (total - positive) * math.log(1 - positive / total)
+
+    def pseudo_r2(terms: list[str]) -> float:
+        inputs = [column.alias(f"x{i}") for i, column in enumerate(c for term in terms for c in columns[term])]
+        if not inputs:
+            return 0.0
+        data = VectorAssembler(inputCols=[f"x{i}" for i in range(len(inputs))], outputCol="features").transform(rows.select("_label", "_rows", *inputs))
+        fit = LogisticRegression(labelCol="_label", weightCol="_rows", regParam=1.0 / total, standardization=False, maxIter=200, tol=1e-9).fit(data)
+        chance = F.get(vector_to_array("probability"), F.col("_label").cast("int"))
+        return 1 - fit.transform(data).select((F.col("_rows") * F.log(F.greatest(chance, F.lit(1e-300)))).alias("ll")).agg(F.sum("ll")).first()[0] / base
+
+    terms = [*numeric, *categorical]
+    full = pseudo_r2(terms)
+    without = {t: pseudo_r2([other for other in terms if other != t]) if columns[t] else full for t in terms}
+    rows.unpersist()
+    return [(t, full, without[t], full - without[t]) for t in terms]
+
+
 def select_logistic(df: DataFrame, features: list[str], label: str, method: str = "forward", criterion: str = "aic",
                     add_margin: float = 3.0, drop_margin: float = 10.0) -> list[tuple]:
     """Greedy selection of logistic terms by AIC or BIC with MLlib refits on cached rows.

@@ -162,6 +162,14 @@ def select_articles(sales: DataFrame, periods: DataFrame, threshold: float = 90.
         safe_div(F.col("_u"), F.col("_tu")).alias("units_share"))
 
 
+def article_threshold_sweep(sales: DataFrame, periods: DataFrame, thresholds=(50, 60, 70, 80, 90, 95)) -> DataFrame:
+    """How many articles each venue keeps at several activity thresholds, and the part of its sales that they cover."""
+    rows = select_articles(sales, periods, 0.0).withColumn("threshold", F.explode(F.array(*map(F.lit, thresholds))))
+    kept = F.col("activity_pct") >= F.col("threshold")
+    share = lambda c: F.when(F.count(c) > 0, F.coalesce(F.sum(F.when(kept, F.col(c))), F.lit(0.0))).alias(c)
+    return rows.groupBy("venue_id", "threshold").agg(F.count_if(kept).alias("n_articles"), share("amount_share"), share("units_share"))
+
+
 def period_covers(periods: DataFrame, bookings: DataFrame) -> DataFrame:
     """Covers of completed bookings whose reservation date falls in each period."""
     days = periods.select("venue_id", "period_index", F.explode(F.sequence("report_start", "report_end")).alias("date"))

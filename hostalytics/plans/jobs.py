@@ -256,6 +256,12 @@ def select_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.select_articles(c.sales, c.periods)
 
 
+def article_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles kept for forecasting, and the sales they cover, at several activity thresholds."""
+    c = Context(spark, data_dir)
+    return panel.article_threshold_sweep(c.sales, c.periods)
+
+
 def _zero_panel(c: Context) -> DataFrame:
     return panel.panel_zero_filled(c.sales, c.periods)
 

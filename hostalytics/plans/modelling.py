@@ -7,13 +7,17 @@ predictions always come from the persisted model.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import calendar, classifier, evaluation, features, gold, linear, models, panel, silver
-from ..session import run_dir
+from ..session import layer_dir, run_dir
 from .context import Context
+from .layers import read_layer, write_table
 
 
 def _history_names(df: DataFrame, context: list[str]) -> list[str]:
@@ -66,10 +70,12 @@ ARTICLE_PERIOD_FEATURES = ["holiday_days", "weekend_days", "event_days", "n_even
                            "max_intensity", "week_sin", "week_cos", "month", "temperature_mean", "precipitation_mm"]
 
 
-def _article_table(c: Context, holdout: int = 6, use_covers: bool = False) -> tuple[DataFrame, list[str]]:
+def article_table(c: Context, holdout: int = 6, use_covers: bool = False, regular_only: bool = True) -> tuple[DataFrame, list[str]]:
+    """Model rows of every article and period, by default of regularly sold articles only, and the names of the inputs."""
     p = panel.panel_zero_filled(c.sales, c.periods)
-    p = p.join(panel.select_articles(c.sales, c.periods).select("venue_id", "article_code"),
-               ["venue_id", "article_code"], "left_semi")
+    if regular_only:
+        p = p.join(panel.select_articles(c.sales, c.periods).select("venue_id", "article_code"),
+                   ["venue_id", "article_code"], "left_semi")
     days = (F.datediff("report_end", "report_start") + 1).cast("double")
     p = p.withColumn("target", F.col("units") / days)
     keys = ["venue_id", "article_code"]
@@ -93,7 +99,7 @@ def _article_table(c: Context, holdout: int = 6, use_covers: bool = False) -> tu
 def article_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per day of the selected articles in each venue's last six periods, from a per-venue ridge."""
     c = Context(spark, data_dir)
-    p, names = _article_table(c)
+    p, names = article_table(c)
     train = p.filter(F.col("split") == "train")
     coefs = _save_and_reload(spark, models.fit_ridge_by_group(train, "venue_id", names, "target", "period_index"),
                              "articles")
@@ -120,14 +126,21 @@ def _noshow_training(c: Context):
     return data, model, threshold, mode
 
 
+def _save_noshow(spark: SparkSession, data_dir: str, data: DataFrame, model: PipelineModel, threshold: float, mode: str | None) -> PipelineModel:
+    """Save the fitted model; a table beside it tells where it lies and what it knows of the training rows."""
+    path = run_dir(spark, "models/noshow")
+    model.save(path)
+    levels = data.filter(F.col("split") == "train").agg(*(F.collect_set(c).alias(c) for c in classifier.CATEGORICAL))
+    facts = levels.select(F.lit(path).alias("path"), F.lit(float(threshold)).alias("threshold"), F.lit(mode).cast("string").alias("usual_zone"), "*")
+    write_table(spark, facts, "noshow_model", layer_dir(spark, data_dir))
+    return PipelineModel.load(path)
+
+
 def noshow_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted logistic no-show model: train before the 0.8 date quantile, score the later bookings."""
+    """Weighted logistic no-show model: train before the 0.8 date quantile, save it and score the later bookings."""
     c = Context(spark, data_dir)
-    data, model, threshold, _ = _noshow_training(c)
-    path = run_dir(spark, "models/noshow")
-    model.write().overwrite().save(path)
-    spark.createDataFrame([(threshold,)], "threshold double").write.mode("overwrite").parquet(path + "_threshold")
-    loaded = PipelineModel.load(path)
+    data, model, threshold, mode = _noshow_training(c)
+    loaded = _save_noshow(spark, data_dir, data, model, threshold, mode)
     test = data.filter(F.col("split") == "test")
     a = classifier.score(model, test).select("booking_id", F.col("score").alias("_a"))
     b = classifier.score(loaded, test).select("booking_id", "label", "score")
@@ -136,32 +149,32 @@ def noshow_model(spark: SparkSession, data_dir: str) -> DataFrame:
         raise RuntimeError(f"saved no-show model differs from the fitted one by {diff}")
     out = b.select("booking_id", F.col("label").cast("int").alias("label"), "score",
                    (F.col("score") >= F.lit(threshold)).alias("predicted"))
-    out_path = run_dir(spark, "predictions/noshow")
-    out.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    return write_table(spark, out, "noshow_predictions", layer_dir(spark, data_dir))
 
 
 def score_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """No-show risk of bookings after the till cut-off, rejecting unseen categories or missing lead time."""
+    """No-show risk of bookings after the till cut-off by the saved model, rejecting unseen categories or missing lead time.
+
+    The model is fitted and saved first if none is there.
+    """
     c = Context(spark, data_dir)
-    data, model, _, mode = _noshow_training(c)
-    path = run_dir(spark, "models/noshow")
-    model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
-    train = data.filter(F.col("split") == "train")
-    seen = {col: [r[0] for r in train.select(col).distinct().collect()] for col in classifier.CATEGORICAL}
+    saved = read_layer(spark, "noshow_model", layer_dir(spark, data_dir))
+    if saved is None:
+        _save_noshow(spark, data_dir, *_noshow_training(c))
+        saved = read_layer(spark, "noshow_model", layer_dir(spark, data_dir))
+    facts = saved.first()
     future = silver.silver_bookings(c.raw.bookings, apply_cutoff=False)
     req = future.filter(F.col("reservation_date") > F.lit(c.cutoff))
     feats = classifier.noshow_features(future, c.raw.holidays, c.weather).join(
         req.select("booking_id"), "booking_id", "left_semi")
-    feats = feats.withColumn("zone", F.coalesce("zone", F.lit(mode)))
+    feats = feats.withColumn("zone", F.coalesce("zone", F.lit(facts["usual_zone"])))
     reason = F.lit(None).cast("string")
     for col in reversed(classifier.CATEGORICAL):
-        known = F.col(col).isin([v for v in seen[col] if v is not None])
+        known = F.col(col).isin(facts[col])
         reason = F.when(~F.coalesce(known, F.lit(False)), F.lit(f"unseen {col}")).otherwise(reason)
     reason = F.when(F.col("lead_hours").isNull(), F.lit("missing lead time")).otherwise(reason)
     feats = feats.withColumn("reason", reason)
-    ok = classifier.score(loaded, feats.filter(F.col("reason").isNull()))
+    ok = classifier.score(PipelineModel.load(facts["path"]), feats.filter(F.col("reason").isNull()))
     scored = ok.select("booking_id", F.lit("scored").alias("status"), F.lit(None).cast("string").alias("reason"), "score")
     rejected = feats.filter(F.col("reason").isNotNull()).select(
         "booking_id", F.lit("rejected").alias("status"), "reason", F.lit(None).cast("double").alias("score"))
@@ -265,19 +278,20 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10
                                        F.count("*").alias("repeats"))
 
 
-def _future_context(c: Context, dates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Master-shaped rows and a weather table for requested (venue_id, date) without tickets.
+WEATHER = ["temperature_mean", "temperature_max", "temperature_min", "precipitation_mm", "rain_mm", "wind_speed_max", "sunshine_h"]
 
-    Weather comes from history when known, else from the venue's climatology.
-    """
-    hist = c.weather
-    clim = calendar.climatology(hist, dates.join(hist.select("venue_id", "date"), ["venue_id", "date"], "left_anti"))
-    w = hist.select("venue_id", "date", "temperature_mean", "temperature_max", "temperature_min", "precipitation_mm",
-                    "rain_mm", "wind_speed_max", "sunshine_h", F.lit("history").alias("weather_source"))
-    w = w.unionByName(clim.select("venue_id", "date", "temperature_mean", "temperature_max", "temperature_min",
-                                  "precipitation_mm", "rain_mm", "wind_speed_max", "sunshine_h",
-                                  F.lit("climatology").alias("weather_source")))
-    w = dates.join(w, ["venue_id", "date"], "left")
+
+def expected_weather(c: Context, dates: DataFrame) -> DataFrame:
+    """Weather of each (venue_id, date) with its source: the venue's own record, else its climatology."""
+    hist = c.weather.select("venue_id", "date", *WEATHER, F.lit("history").alias("weather_source"))
+    clim = calendar.climatology(c.weather, dates.join(hist.select("venue_id", "date"), ["venue_id", "date"], "left_anti"))
+    known = hist.unionByName(clim.select("venue_id", "date", *WEATHER, F.lit("climatology").alias("weather_source")))
+    return dates.join(known, ["venue_id", "date"], "left")
+
+
+def future_context(c: Context, dates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows shaped like the gold table, and a weather table, for requested (venue_id, date) without tickets."""
+    w = expected_weather(c, dates)
     names = silver.holiday_names(c.raw.holidays).withColumnRenamed("holiday_date", "date")
     ev = calendar.daily_events(c.raw.local_events).select("venue_id", "date", F.col("event_name").alias("_ev"),
                                                           F.col("intensity").alias("_int"))
@@ -299,7 +313,7 @@ def score_daily(spark: SparkSession, data_dir: str, near_days: int = 3, far_days
     near = last.select("venue_id", "_last", F.explode(F.sequence(F.lit(1), F.lit(near_days))).alias("_o"))
     far = last.select("venue_id", "_last", F.explode(F.array(*[F.lit(d) for d in far_days])).alias("_o"))
     req = near.unionByName(far).select("venue_id", F.date_add("_last", F.col("_o")).alias("date"), "_o")
-    m_future, w_future = _future_context(c, req.select("venue_id", "date"))
+    m_future, w_future = future_context(c, req.select("venue_id", "date"))
     ctx = features.revenue_features(m_future, w_future, c.raw.holidays, bookings, with_history=False)
     hist_at_last = c.master.select("venue_id", "date", "revenue").select(
         "venue_id", "date", *features.history_columns("revenue", ["venue_id"], "date", horizon=0))
@@ -356,7 +370,7 @@ def score_scenarios(spark: SparkSession, data_dir: str, scenarios=None) -> DataF
     return out.withColumn("difference", F.col("prediction") - F.col("baseline"))
 
 
-def _article_period_rows(c: Context, p: DataFrame, ahead: int, mean_history: bool) -> DataFrame:
+def article_period_rows(c: Context, p: DataFrame, ahead: int, mean_history: bool) -> DataFrame:
     """Feature rows of every article for the period ``ahead`` periods after each venue's last one.
 
     The next period uses the last observed target and the EWMA at that point;
@@ -380,14 +394,21 @@ def _article_period_rows(c: Context, p: DataFrame, ahead: int, mean_history: boo
         ext = ext.withColumn("lag_1", F.lag("target").over(w)).withColumn(
             "ewma", panel.ewma_of_earlier("target", "period_index", keys))
         rows = ext.join(target, ["venue_id", "period_index"]).join(art_mean, keys)
-    cal = calendar.period_calendar(target, c.raw.holidays, c.raw.local_events)
-    return rows.join(cal, ["venue_id", "report_start", "report_end"], "left").withColumn(
-        "max_intensity", F.coalesce("max_intensity", F.lit(0))).withColumn(
-        "temperature_mean", F.lit(None).cast("double")).withColumn("precipitation_mm", F.lit(None).cast("double"))
+    return rows.join(period_context(c, target), ["venue_id", "report_start", "report_end"], "left")
+
+
+def period_context(c: Context, periods: DataFrame) -> DataFrame:
+    """Calendar and expected weather of report periods that lie ahead: the mean temperature and the sum of rain, as for past ones."""
+    keys = ["venue_id", "report_start", "report_end"]
+    days = calendar.period_days(periods.select(*keys).distinct())
+    weather = days.join(expected_weather(c, days.select("venue_id", "date").distinct()), ["venue_id", "date"])
+    weather = weather.groupBy(*keys).agg(F.avg("temperature_mean").alias("temperature_mean"), F.sum("precipitation_mm").alias("precipitation_mm"))
+    context = calendar.period_calendar(periods, c.raw.holidays, c.raw.local_events).join(weather, keys, "left")
+    return context.withColumn("max_intensity", F.coalesce("max_intensity", F.lit(0)))
 
 
 def _article_model_all(spark: SparkSession, c: Context):
-    p, names = _article_table(c, holdout=0)
+    p, names = article_table(c, holdout=0)
     coefs = _save_and_reload(spark, models.fit_ridge_by_group(p, "venue_id", names, "target", "period_index"),
                              "articles_all")
     return p, names, coefs
@@ -397,7 +418,7 @@ def top_forecast_articles(spark: SparkSession, data_dir: str, top: int = 3) -> D
     """Top articles by predicted units per day, and per period, for each venue's next report period."""
     c = Context(spark, data_dir)
     p, names, coefs = _article_model_all(spark, c)
-    pred = models.linear_prediction(_article_period_rows(c, p, 1, False), coefs, "venue_id", names, lower=0.0)
+    pred = models.linear_prediction(article_period_rows(c, p, 1, False), coefs, "venue_id", names, lower=0.0)
     wr = Window.partitionBy("venue_id").orderBy(F.col("prediction").desc(), "article_code")
     days = (F.datediff("report_end", "report_start") + 1).cast("double")
     return pred.withColumn("rank", F.row_number().over(wr).cast("int")).filter(F.col("rank") <= top).select(
@@ -411,7 +432,7 @@ def score_articles(spark: SparkSession, data_dir: str, distant: int = 8) -> Data
     p, names, coefs = _article_model_all(spark, c)
     outs = []
     for mode, ahead, mean_hist in (("next", 1, False), ("distant", distant, True)):
-        pred = models.linear_prediction(_article_period_rows(c, p, ahead, mean_hist), coefs, "venue_id", names, lower=0.0)
+        pred = models.linear_prediction(article_period_rows(c, p, ahead, mean_hist), coefs, "venue_id", names, lower=0.0)
         outs.append(pred.select("venue_id", "article_code", F.lit(mode).alias("mode"), F.col("report_start").alias("period_start"),
                                 F.col("report_end").alias("period_end"), F.col("prediction").alias("units_per_day"),
                                 F.lit(True).alias("partial_context")))
@@ -545,3 +566,102 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
                              ["event_class", "holiday_name"], [("precipitation_mm", "weekend")],
                              keys=["venue_id", "date"])
     return x
+
+
+def noshow_term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss of pseudo R-squared of the logistic no-show model without each booking attribute."""
+    c = Context(spark, data_dir)
+    rows = c.bookings.filter(F.col("status_group").isin("completada", "no_show") & ~F.col("is_walk_in") & F.col("lead_hours").isNotNull())
+    rows = rows.withColumn("lead_days", F.greatest("lead_hours", F.lit(0.0)) / 24).withColumn("label", F.col("status_group") == "no_show")
+    found = linear.logistic_term_importance(rows, ["people", "lead_days"], ["shift", "origin", "zone"], "label")
+    return spark.createDataFrame(found, "term string, r2_full double, r2_without double, loss double")
+
+
+#: Sizes tried for each family of daily models; the ridge chooses its penalty itself.
+FAMILIES = {"random_forest": ({"maxDepth": 4}, {"maxDepth": 7}), "gradient_boosting": ({"maxIter": 10}, {"maxIter": 25})}
+#: Fits that run side by side: each is a series of short jobs that leaves most of a cluster idle.
+AT_ONCE = 8
+
+
+def _trees(family: str, size: dict):
+    from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+    if family == "random_forest":
+        return RandomForestRegressor(labelCol="target", featuresCol="features", numTrees=30, seed=7, **size)
+    return GBTRegressor(labelCol="target", featuresCol="features", maxDepth=3, stepSize=0.2, seed=7, **size)
+
+
+def choose_daily_model(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
+    """Error of each model family for revenue and average ticket on time-ordered folds of the training days.
+
+    Each family is tuned on the same folds. The one with the smallest error is fitted
+    again on all training days and saved, by target, with the layer tables. Trees see
+    a venue by the mean of its earlier days, not by its number.
+    """
+    c, folder = Context(spark, data_dir), layer_dir(spark, data_dir)
+    bookings, found = silver.dedupe_bookings(c.raw.bookings), []
+    split = evaluation.temporal_holdout(c.master).filter("split = 'train'").select("venue_id", "date")
+    for target, build in (("revenue", features.revenue_features), ("avg_ticket", features.ticket_features)):
+        rows = build(c.master, c.weather, c.raw.holidays, bookings).join(split, ["venue_id", "date"])
+        names = [n for n in rows.columns if n not in ("venue_id", "date", "target")] + ["venue_level"]
+        level = F.avg("target").over(Window.partitionBy("venue_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1))
+        rows = write_table(spark, rows.withColumn("target", F.col("target").cast("double")).withColumn("venue_level", level), f"{target}_training", folder)
+        scores = _fold_errors(spark, rows, names, n_folds)
+        if not scores:
+            continue
+        baseline = scores.pop(("baseline", 0))
+        mean = {key: sum(errors) / len(errors) for key, errors in scores.items()}
+        best = {family: min((m, size) for (f, size), m in mean.items() if f == family)[1] for family in {f for f, _ in scores}}
+        chosen = min((mean[family, size], family) for family, size in best.items())[1]
+        _save_family(spark, rows, names, chosen, best[chosen], f"{folder}/{target}_family")
+        for family, size in sorted(best.items()):
+            errors = scores[family, size]
+            spread = (sum((e - mean[family, size]) ** 2 for e in errors) / (len(errors) - 1)) ** 0.5
+            found.append((target, family, mean[family, size], spread, sum(baseline) / len(baseline), family == chosen))
+    return spark.createDataFrame(found, "target string, family string, mean_mae double, std_mae double, baseline_mae double, chosen boolean")
+
+
+def _assembled(rows: DataFrame, names: list[str], train: DataFrame) -> DataFrame:
+    """Rows with a feature vector; missing inputs take the training median, or 0 without any."""
+    from pyspark.ml.feature import VectorAssembler
+    medians = train.select(*(F.percentile_approx(F.col(n).cast("double"), 0.5, 1000).alias(n) for n in names)).first()
+    filled = rows.select("venue_id", "date", "target", *(F.coalesce(F.col(n).cast("double"), F.lit(medians[n] or 0.0)).alias(n) for n in names))
+    return VectorAssembler(inputCols=names, outputCol="features").transform(filled).select("venue_id", "date", "target", "features")
+
+
+def _fold_errors(spark: SparkSession, rows: DataFrame, names: list[str], n_folds: int) -> dict[tuple[str, int], list[float]]:
+    """Mean absolute error by fold of each (family, size) and of the venue's mean; empty with too few dates."""
+    dates = [r[0] for r in rows.select("date").distinct().orderBy("date").collect()]  # the calendar's days, whatever the number of venues
+    size = len(dates) // (n_folds + 1)
+    if not size:
+        return {}
+    error = lambda out: out.agg(F.avg(F.abs(F.col("prediction") - F.col("target")))).first()[0]
+
+    def fold_errors(fold: int) -> dict[tuple[str, int], float]:
+        begin = len(dates) - (n_folds - fold) * size
+        train, valid = rows.filter(F.col("date") < dates[begin]), rows.filter(F.col("date").between(dates[begin], dates[begin + size - 1]))
+        overall = train.agg(F.avg("target")).first()[0]
+        means = train.groupBy("venue_id").agg(F.avg("target").alias("mean"))
+        guess = valid.join(means, "venue_id", "left").withColumn("prediction", F.coalesce("mean", F.lit(overall)))
+        ridge = models.linear_prediction(valid, models.fit_ridge_by_group(train, "venue_id", names, "target", "date"), "venue_id", names, lower=0.0)
+        ridge = guess.withColumnRenamed("prediction", "guess").join(ridge.select("venue_id", "date", "prediction"), ["venue_id", "date"], "left")
+        found = {("baseline", 0): error(guess), ("ridge", 0): error(ridge.withColumn("prediction", F.coalesce("prediction", "guess")))}
+        known, asked = (_assembled(part, names, train).cache() for part in (train, valid))
+        for family, sizes in FAMILIES.items():
+            found |= {(family, i): error(_trees(family, own).fit(known).transform(asked)) for i, own in enumerate(sizes)}
+        known.unpersist()
+        asked.unpersist()
+        return found
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        folds = list(pool.map(inheritable_thread_target(spark)(fold_errors), range(n_folds)))
+    return {key: [found[key] for found in folds] for key in folds[0]}
+
+
+def _save_family(spark: SparkSession, rows: DataFrame, names: list[str], family: str, size: int, path: str) -> None:
+    """Fit the chosen family on all rows and save it; the table beside it tells the family, its inputs and where it lies."""
+    place = run_dir(spark, "models/daily")
+    if family == "ridge":
+        models.fit_ridge_by_group(rows, "venue_id", names, "target", "date").write.parquet(place)
+    else:
+        _trees(family, FAMILIES[family][size]).fit(_assembled(rows, names, rows)).save(place)
+    write_table(spark, spark.createDataFrame([(family, names, place)], "family string, inputs array<string>, path string"), path.rsplit("/", 1)[1], path.rsplit("/", 1)[0])

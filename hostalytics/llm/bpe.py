@@ -25,10 +25,11 @@ from pyspark.sql import types as T
 #: The split pattern published with the vocabulary: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACES = re.compile(r" \s")
+LAST_LATIN = "\u0250"
 #: Texts whose tokens are handed over at once.
 ROWS_AT_ONCE = 256
 #: Transducer states that a worker remembers, and pieces of one generation; what is beyond them is worked out each time.
-MOST_STATES, MOST_PIECES = 80_000, 60_000
+MOST_STATES, MOST_PIECES, MOST_PAIRS = 250_000, 120_000, 500_000
 
 
 def read_ranks(path: str | None = None) -> list[bytes]:
@@ -45,9 +46,11 @@ class Transducer:
     """Lazily determinised transducer from the bytes of a piece to its BPE tokens.
 
     A state holds the ways in which the bytes read so far can go on: the node of a
-    token begun, the token before it, and the tokens not yet emitted. BPE
-    accepts a token sequence exactly if each pair of neighbours survives merging on
-    its own, so one way ends at every byte. What all ways share is emitted.
+    token begun and the token before it. BPE accepts a token sequence exactly if
+    each pair of neighbours survives merging on its own, so at most one way ends at a
+    byte. The token that ends there is all that has to be remembered of the past:
+    once a single way is left, the tokens up to it are emitted, last one first.
+    Tokens not yet emitted are no part of a state, so pieces share most states.
     """
 
     def __init__(self, tokens: list[bytes]) -> None:
@@ -64,7 +67,8 @@ class Transducer:
                     self.ends.append(-1)
             self.ends[node] = i
         self.spines: dict[int, tuple[list[int], list[int]]] = {}
-        start = ((0, -1, ()),)
+        self.pairs: dict[int, bool] = {}
+        start = ((0, -1),)
         self.known, self.states, self.moves = {start: 0}, [start], {}
 
     def edges(self, token: int) -> tuple[list[int], list[int]]:
@@ -86,6 +90,16 @@ class Transducer:
         return self.spines[token]
 
     def follows(self, before: int, token: int) -> bool:
+        """Remembered result of ``survives``."""
+        pair = before << 32 | token
+        found = self.pairs.get(pair)
+        if found is None:
+            if len(self.pairs) >= MOST_PAIRS:
+                self.pairs.clear()
+            found = self.pairs[pair] = self.survives(before, token)
+        return found
+
+    def survives(self, before: int, token: int) -> bool:
         """Whether the token can stand after another one, or at the start (-1): no merge across their border comes first."""
         ys = self.edges(token)[0]
         if before < 0 or not ys:
@@ -101,44 +115,53 @@ class Transducer:
                 return True
             i, j = (i + 1, j) if x <= y else (i, j + 1)
 
-    def step(self, ways: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
-        """The ways after one more byte, and the tokens that are certain by now."""
-        found = []
-        for node, before, held in ways:
-            node = self.child.get(node << 8 | byte)
+    def step(self, ways: tuple, byte: int) -> tuple[tuple, int]:
+        """The ways after one more byte, and the token that ends there or -1."""
+        found, ended, child, ends, inner = [], -1, self.child, self.ends, self.inner
+        for node, before in ways:
+            node = child.get(node << 8 | byte)
             if node is None:
                 continue
-            token = self.ends[node]
-            if token >= 0 and self.follows(before, token):
-                found.append((0, token, (*held, token)))
-            if node in self.inner:
-                found.append((node, before, held))
-        first = found[0][2]
-        n = min(len(held) for _, _, held in found)
-        while n and any(held[:n] != first[:n] for _, _, held in found):
-            n -= 1
-        return tuple((node, before, held[n:]) for node, before, held in found) if n else tuple(found), first[:n]
+            token = ends[node]
+            if token >= 0 and ended < 0 and self.follows(before, token):
+                found.append((0, token))
+                ended = token
+            if node in inner:
+                found.append((node, before))
+        return tuple(found), ended
 
     def encode(self, piece: bytes) -> list[int]:
         """Tokens of one piece of text."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        out, state, ways = [], 0, self.states[0]
+        moves, states, out, ended, state, ways = self.moves, self.states, [], [], 0, self.states[0]
         for byte in piece:
-            move = self.moves.get(state << 8 | byte) if state >= 0 else None
-            if move is None:
-                ways, sure = self.step(ways if state < 0 else self.states[state], byte)
+            edge = state << 8 | byte
+            if edge in moves:
+                state, token, certain = moves[edge]
+            else:
+                ways, token = self.step(states[state] if state >= 0 else ways, byte)
+                certain = token >= 0 and len(ways) == 1
                 following = self.known.get(ways, -1)
-                if following < 0 and len(self.states) < MOST_STATES:
-                    following = self.known[ways] = len(self.states)
-                    self.states.append(ways)
+                if following < 0 and len(states) < MOST_STATES:
+                    following = self.known[ways] = len(states)
+                    states.append(ways)
                 if state >= 0 and following >= 0:
-                    self.moves[state << 8 | byte] = following, sure
+                    moves[edge] = following, token, certain
                 state = following
-            else:
-                state, sure = move
-            out += sure
-        return [*out, *next(held for node, _, held in (ways if state < 0 else self.states[state]) if not node)]
+            ended.append(token)
+            if certain:
+                out += self.path(ended) if len(ended) > 1 else ended
+                ended = []
+        return out + self.path(ended) if ended else out
+
+    def path(self, ended: list[int]) -> list[int]:
+        """The tokens that lead to the last byte, from the token that ends at each byte."""
+        found, at = [], len(ended)
+        while at:
+            found.append(ended[at - 1])
+            at -= len(self.tokens[found[-1]])
+        return found[::-1]
 
 
 class _Packed(dict):
@@ -161,9 +184,11 @@ class Encoder:
 
     def __init__(self, tokens: list[bytes], split: str = SPLIT) -> None:
         transducer, pieces = Transducer(tokens), regex.compile(split).findall
-        self.piece = _Packed(lambda piece: struct.pack(f"<{len(ids := transducer.encode(piece.encode()))}I", *ids))
+        packed = lambda piece: struct.pack(f"<{len(ids := transducer.encode(piece.encode()))}I", *ids)
+        self.piece = _Packed(packed)
         self.whole = lambda text: b"".join(map(self.piece.__getitem__, pieces(text)))
-        self.word = _Packed(lambda word: self.whole(" " + word))
+        one_piece = lambda word: word.isalpha() and max(word) < LAST_LATIN  # needs no splitting
+        self.word = _Packed(lambda word: packed(" " + word) if one_piece(word) else self.whole(" " + word))
         self.by_word = split == SPLIT
 
     def encode(self, text: str) -> bytes:

@@ -43,9 +43,9 @@ def maximal(chats: DataFrame, part: int = 1000) -> DataFrame:
 
 
 def render(chats: DataFrame, part: int = 1000) -> DataFrame:
-    """Maximal conversations as text: ``conv_id``, ``part``, ``n_turns`` and ``text``, turns in order between role markers.
+    """Maximal conversations as text: ``conv_id``, ``n_turns`` and ``text``, turns in order between role markers.
 
-    A conversation with turn numbers of ``part`` and above comes in several rows, to be read in the order of ``part``. Markers inside a
+    Turns are joined within parts of ``part`` turn numbers and the parts then to one text. Markers inside a
     turn's text are broken up, so that it can't pose as another role.
     """
     kept = maximal(chats, part)
@@ -53,5 +53,6 @@ def render(chats: DataFrame, part: int = 1000) -> DataFrame:
     turn = F.concat(F.lit(BEGIN), F.col("role"), F.lit("\n"), plain, F.lit(END + "\n"))
     rows = _turns(chats, part).join(kept.select("conv_id"), "conv_id", "left_semi")
     sorted_turns = F.array_sort(F.collect_list(F.struct("turn", "role", turn.alias("text"))))
-    rows = rows.groupBy("conv_id", "part").agg(sorted_turns.alias("turns"))
-    return rows.select("conv_id", "part", F.size("turns").alias("n_turns"), F.array_join(F.transform("turns", lambda t: t["text"]), "").alias("text"))
+    parts = rows.groupBy("conv_id", "part").agg(F.count("*").alias("n"), F.array_join(F.transform(sorted_turns, lambda t: t["text"]), "").alias("text"))
+    whole = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("part", "text"))), lambda p: p["text"]), "")
+    return parts.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), whole.alias("text"))

@@ -60,13 +60,21 @@ def _matrix(arrays: pd.Series) -> np.ndarray:
     return rows
 
 
+def _once(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows by id without repeated ones; equal rows always come to the same task."""
+    rows = rows.sort_values("vec_id", kind="stable")
+    if rows["vec_id"].is_unique:
+        return rows
+    return rows[~pd.Series([(i, bytes(v)) for i, v in zip(rows["vec_id"], rows["vector"])], index=rows.index).duplicated()]
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """Each query's k best vectors: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     Both inputs have (vec_id, vector array<bigint>). The score is the exact inner
     product, shorter vectors count as filled up with zeros, and scores must fit
     64 bits. Ties go to the smaller id. A query isn't matched with rows of its own
-    id; fewer candidates give fewer rows. Every block of queries meets every
+    id; fewer candidates give fewer rows. Repeated rows count once. Every block of queries meets every
     shard of vectors in a task of its own, and the shards' best are merged.
     """
     shards, blocks = math.ceil(max(1, vectors.count()) / SHARD), math.ceil(max(1, queries.count()) / BLOCK)
@@ -78,7 +86,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     def run(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(known):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        known = known.sort_values("vec_id")
+        asked, known = _once(asked), _once(known)
         both = _matrix(pd.concat([asked["vector"], known["vector"]]))
         q, v = both[:len(asked)], both[len(asked):]
         if float(np.abs(q).max()) * float(np.abs(v).max()) * both.shape[1] < 2**52:  # doubles are exact then, and faster

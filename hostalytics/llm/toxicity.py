@@ -34,18 +34,27 @@ WORD = re.compile(r"[^\W_]+")
 SHORTEST, LONGEST = 3, 12
 
 
-def fold(text: str) -> str:
-    """Lower case without accents; look-alike letters become Latin ones, and digits inside words letters."""
+def plain(text: str) -> str:
+    """Lower case without accents, look-alike letters as Latin ones."""
     text = text.lower()
     if not text.isascii():
-        text = MARKS.sub("", unicodedata.normalize("NFKD", text))
+        text = MARKS.sub("", unicodedata.normalize("NFKD", text)).lower()  # only now are styled capitals letters
         for sign, letter in LOOK_ALIKES.items():
             text = text.replace(sign, letter)
+    return text
+
+
+def letters(text: str) -> str:
+    """Letters for the digits and signs that are used in their place; all signs keep their positions."""
     for sign, letter in DIGITS.items():
         text = text.replace(sign, letter)
     return text
 
 
+def fold(text: str) -> str:
+    return letters(plain(text))
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Word stems with their weights, phrases in which they are harmless, and the line from density to score."""
@@ -65,14 +74,18 @@ class Lexicon:
         return found
 
 
-def hits(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, float]]:
-    """(start, end, weight) of the stems that begin a word of a folded text and lie in no exception phrase."""
+def hits(text: str, automaton: ahocorasick.Automaton, unfolded: str | None = None) -> list[tuple[int, int, float]]:
+    """(start, end, weight) of the stems that begin a word of a folded text and lie in no exception phrase.
+
+    With the ``unfolded`` plain text a word also begins after a digit or sign that only looks like a letter.
+    """
+    unfolded = unfolded or text
     if not len(automaton):
         return []
     found, harmless = [], []
     for last, (size, weight) in automaton.iter(text):
         start = last + 1 - size
-        if start and text[start - 1].isalnum():
+        if start and unfolded[start - 1].isalpha():
             continue
         if weight is None:
             harmless.append((start, last + 1))
@@ -199,8 +212,8 @@ def score(text: Column, lexicon: Lexicon) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = lexicon.automaton()
         for texts in batches:
-            folded = (fold(t) for t in texts)
-            yield pd.Series([1 / (1 + math.exp(-lexicon.slope * density(t, hits(t, automaton)) - lexicon.offset)) for t in folded], dtype=float)
+            found = (density(t, hits(letters(t), automaton, t)) for t in map(plain, texts))
+            yield pd.Series([1 / (1 + math.exp(-lexicon.slope * d - lexicon.offset)) for d in found], dtype=float)
 
     return run(F.coalesce(text, F.lit("")))
 

@@ -261,6 +261,27 @@ def test_snapshots_collapse(spark):
     assert text.count(chat.END) == 3 and text.startswith("<|im_start|>user\nhi<|im_end|>\n")
 
 
+def test_long_chat_is_one_text(spark):
+    turns = [(1, i, ("user", "assistant")[i % 2], f"line {i}") for i in range(1500)]
+    rows = chat.render(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert [(r.conv_id, r.n_turns) for r in rows] == [(1, 1500)]
+    assert rows[0].text == "".join(f"{chat.BEGIN}{role}\n{text}{chat.END}\n" for _, _, role, text in turns)
+
+
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [i, 1]) for i in range(6)]
+    table = spark.createDataFrame(rows + rows[:3] * 2, "vec_id long, vector array<long>")
+    got = [tuple(r) for r in topk.search(table, table.where("vec_id = 2"), k=3).orderBy("rank").collect()]
+    assert got == [(2, 1, 5, 11), (2, 2, 4, 9), (2, 3, 3, 7)]
+
+
+@pytest.mark.parametrize("text", ["@zonker", "1zonker", "stop!zonker", "𝐙𝐎𝐍𝐊𝐄𝐑", "z0nker", "Zönker", "зzonker".replace("з", "-")])
+def test_disguised_words_are_found(text):
+    automaton = toxicity.Lexicon({"zonker": 2.0}).automaton()
+    assert [w for _, _, w in toxicity.hits(toxicity.fold(text), automaton, toxicity.plain(text))] == [2.0]
+    assert not toxicity.hits(toxicity.fold("azonker"), automaton, toxicity.plain("azonker"))
+
+
 def test_toxicity_on_held_out_labels(spark, none):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]

@@ -26,7 +26,7 @@ def test_revenue_model_beats_training_mean(spark, sf001):
 def test_article_model_beats_persistence(spark, sf001):
     from hostalytics.plans.context import Context
     pred = modelling.article_sales_forecast(spark, sf001)
-    table, _ = modelling._article_table(Context(spark, sf001))
+    table, _ = modelling.article_table(Context(spark, sf001))
     test = table.filter(F.col("split") == "test").select("venue_id", "article_code", "period_index", "lag_1", "target")
     j = pred.join(test, ["venue_id", "article_code", "period_index"])
     assert j.count() == test.count() == pred.count()

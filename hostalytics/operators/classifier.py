@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.stats import weekday0
 from .calendar import holiday_dates
+from .evaluation import score_counts
 
 CATEGORICAL = ["shift", "origin", "zone"]
 NUMERIC = ["people", "log_lead", "weekday", "hour", "is_holiday", "temperature", "rain", "same_slot"]
@@ -72,11 +73,8 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 def best_f1_threshold(scored: DataFrame) -> float:
     """Threshold (score >= t) with the largest F1 over distinct scores; ties take the higher threshold."""
-    g = scored.groupBy("score").agg(F.sum("label").alias("_p"), F.count("*").alias("_n"))
-    w = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    tot = scored.agg(F.sum("label")).first()[0] or 0
-    c = g.select("score", F.sum("_p").over(w).alias("tp"), F.sum("_n").over(w).alias("pp"))
-    f1 = F.try_divide(2.0 * F.col("tp"), F.col("pp") + F.lit(tot))
+    c = score_counts(scored, [])
+    f1 = F.try_divide(2.0 * F.col("tp"), F.col("tp") + F.col("fp") + F.col("P"))
     best = c.select("score", f1.alias("f1")).orderBy(F.col("f1").desc_nulls_last(), F.col("score").desc()).first()
     return float(best["score"]) if best else 0.5
 

@@ -197,7 +197,7 @@ def classifier_baselines(split: DataFrame) -> DataFrame:
     return long.select("booking_id", "k.model", F.col("label").cast("int").alias("label"), F.col("k.score").cast("double").alias("score"))
 
 
-def _score_counts(scores: DataFrame, by: list[str], ranges: int = 200) -> DataFrame:
+def score_counts(scores: DataFrame, by: list[str], ranges: int = 200) -> DataFrame:
     """Positives and negatives at or above each distinct score, per group; ``_p`` and ``_n`` are those at the score itself.
 
     Sums run inside ranges of scores and are offset by the sums of all higher ranges, so no task sorts a whole group.
@@ -218,7 +218,7 @@ def _score_counts(scores: DataFrame, by: list[str], ranges: int = 200) -> DataFr
 
 def roc_and_cutoff(scores: DataFrame, cutoff: float = 0.5) -> DataFrame:
     """ROC points of a score, trapezoid AUC, and confusion statistics at a cut-off (score > cut-off)."""
-    c = _score_counts(scores, [])
+    c = score_counts(scores, [])
     pts = c.select(F.col("score").alias("threshold"), F.try_divide(F.col("tp"), F.col("P")).alias("tpr"),
                    F.try_divide(F.col("fp"), F.col("N")).alias("fpr"))
     start = scores.sparkSession.createDataFrame([(None, 0.0, 0.0)], "threshold double, tpr double, fpr double")
@@ -250,13 +250,11 @@ def roc_and_cutoff(scores: DataFrame, cutoff: float = 0.5) -> DataFrame:
 
 def pr_curve_threshold(scores: DataFrame) -> DataFrame:
     """Step-wise average precision and the best-F1 threshold (score >= threshold) per model."""
-    c = _score_counts(scores, ["model"])
-    w = Window.partitionBy("model").orderBy(F.col("score").desc())
+    c = score_counts(scores, ["model"])
     c = c.select("*", F.try_divide(F.col("tp"), F.col("P")).alias("recall"),
                  F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"))
-    c = c.withColumn("_r0", F.coalesce(F.lag("recall").over(w), F.lit(0.0)))
     c = c.withColumn("f1", F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
-    ap = c.groupBy("model").agg(F.sum((F.col("recall") - F.col("_r0")) * F.col("precision")).alias("average_precision"))
+    ap = c.groupBy("model").agg(F.sum(F.try_divide(F.col("_p"), F.col("P")) * F.col("precision")).alias("average_precision"))
     best = c.groupBy("model").agg(F.max(F.struct(F.coalesce("f1", F.lit(-1.0)).alias("f"), F.col("score").alias("t"),
                                                  "recall", "precision", "f1")).alias("_b"))
     return ap.join(best, "model").select("model", "average_precision", F.col("_b.t").alias("threshold"),

@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from hostalytics.llm.components import cut
 
@@ -135,53 +136,64 @@ def _anchors(least_words: int):
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 20) -> DataFrame:
-    """Windows that occur earlier in the corpus: ``id``, ``text_key`` (the text's hash) and ``window``, its number in the text.
+    """What each document needs to know of the others: ``id``, ``text_key`` (the text's hash), ``marked`` and ``first``.
+
+    ``marked`` holds the number of the first window of each of its fingerprints that occurs more than once in the corpus,
+    and ``first`` the windows under those fingerprints that no earlier place holds. All other windows under them repeat.
 
     The order is that of ids, then text hashes, then windows; null ids come first. Rows
     with the same id and text are one document. Windows are equal if their fingerprints and
     the hashes of all their lines are, and the earliest is a grouped minimum, so a passage that a third of
-    all documents share needs no pairs.
+    all documents share needs neither pairs nor a join on it.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    anchors = rows.mapInArrow(_anchors(least_words), "mark long, id long, text_key long, number int, windows array<long>")
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    found = StructType([StructField("mark", LongType()), rows.schema["id"], rows.schema["text_key"],
+                        StructField("number", IntegerType()), StructField("windows", ArrayType(LongType()))])
+    anchors = rows.mapInArrow(_anchors(least_words), found)
     again = rows.select("text").mapInPandas(_marks(least_words), "mark long").groupBy("mark").count().where("count > 1").select("mark")
     # By the second key both sides are shuffled for this join alone; Spark can then split the partition of a very common line.
     half = F.pmod("mark", F.lit(2)).alias("half")
     # Windows are listed one a row only after the checkpoint; that keeps it small.
     kept = cut(anchors.select("*", half).join(again.select("*", half), ["mark", "half"], "left_semi").drop("half"))
     places = kept.select("mark", "id", "text_key", "number", F.posexplode("windows").alias("next", "lines"))
-    places = places.select("mark", "lines", F.struct("id", "text_key", (F.col("number") + F.col("next")).alias("window")).alias("place"))
-    earliest = places.groupBy("mark", "lines").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest < latest")
-    return places.join(earliest, ["mark", "lines"]).where("place > earliest").select("place.*")
+    place = F.struct("id", "text_key", (F.col("number") + F.col("next")).alias("first"))
+    first = places.groupBy("mark", "lines").agg(F.min(place).alias("place")).select("place.*")
+    marked = kept.select("id", "text_key", F.col("number").alias("marked"))
+    both = marked.unionByName(first, allowMissingColumns=True)
+    return both.groupBy("id", "text_key").agg(F.collect_set("marked").alias("marked"), F.collect_set("first").alias("first"))
 
 
-def without_lines(text: Column, repeated: Column, least_words: int) -> Column:
-    """(text, n_lines, n_removed) after the windows with the given numbers are deleted."""
+def without_lines(text: Column, marked: Column, first: Column, least_words: int) -> Column:
+    """(text, n_lines, n_removed) after the repeated windows are deleted; see ``repeated_runs`` for the two lists."""
     @F.pandas_udf("text string, n_lines int, n_removed int")
-    def drop(texts: pd.Series, numbers: pd.Series) -> pd.DataFrame:
+    def drop(texts: pd.Series, marked: pd.Series, first: pd.Series) -> pd.DataFrame:
         out = []
-        for text, own_numbers in zip(texts, numbers):
+        for text, own_marked, own_first in zip(texts, marked, first):
             parts = lines(text)
             full = [i for i, line in enumerate(parts) if line.strip()]
-            again = set(own_numbers) if own_numbers is not None else ()
-            found = windows(text, least_words) if again else ()
-            gone = {full[j] for number, (_, _, i, own) in enumerate(found) if number in again for j in range(i, i + len(own))}
+            gone = set()
+            if own_marked is not None and len(own_marked):
+                common, stay = set(own_marked), set(own_first)
+                for _, same_mark in groupby(enumerate(windows(text, least_words)), lambda found: found[1][1]):
+                    group = list(same_mark)
+                    if group[0][0] in common:
+                        gone.update(full[j] for number, (_, _, i, own) in group if number not in stay for j in range(i, i + len(own)))
             out.append(("".join(line for i, line in enumerate(parts) if i not in gone), len(full), len(gone)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_removed"])
 
-    return drop(text, repeated)
+    return drop(text, marked, first)
 
 
 def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 20) -> DataFrame:
     """All documents as ``doc`` (the whole row) with ``clean`` (text, n_lines, n_removed): later repeats of a passage are deleted.
 
     The first occurrence of each passage stays, in a document that repeats itself too.
-    Null texts count as empty.
+    Null texts count as empty. Ids can have any type that Spark orders.
     """
-    found = repeated_runs(docs, id_col, text_col, least_words).groupBy("id", "text_key").agg(F.collect_set("window").alias("windows"))
+    found = repeated_runs(docs, id_col, text_col, least_words)
     rows = docs.select(F.struct("*").alias("doc"))
     text = F.coalesce(F.col(f"doc.{text_col}"), F.lit(""))
-    rows = rows.select("doc", F.col(f"doc.{id_col}").cast("long").alias("own_id"), F.xxhash64(text).alias("own_key"))
+    rows = rows.select("doc", F.col(f"doc.{id_col}").alias("own_id"), F.xxhash64(text).alias("own_key"))
     joined = rows.join(found, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key")), "left")
-    return joined.select("doc", without_lines(text, F.col("windows"), least_words).alias("clean"))
+    return joined.select("doc", without_lines(text, F.col("marked"), F.col("first"), least_words).alias("clean"))

@@ -213,6 +213,13 @@ def test_repeats_are_deleted_up_to_their_last_line(spark):
     assert (left[1], left[2]) == ("Own words of text 1.", "") and short in left[0]
 
 
+def test_repeats_under_text_ids(spark):
+    passage = " ".join(f"word{i}" for i in range(30))
+    docs = spark.createDataFrame([("b", f"{passage}\nOwn words."), ("a", f"{passage}\nOthers."), (None, "short"), ("c", None)], "name string, text string")
+    left = {r.name: r.text for r in line_dedup.drop_repeated_runs(docs, "name").select("doc.name", "clean.text").collect()}
+    assert left == {"a": f"{passage}\nOthers.", "b": "Own words.", None: "short", "c": ""}
+
+
 def test_every_repeated_run_of_whole_lines_is_deleted(spark):
     rng = random.Random(6)
     pool = [" ".join(f"w{i}" for _ in range(rng.choice([1, 2, 3, 5, 9, 14]))) for i in range(40)]

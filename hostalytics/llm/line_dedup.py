@@ -68,15 +68,16 @@ def count_words(line: str) -> int:
     return len(SIGN.sub(" ", line).split()) + sum(map(str.isalnum, signs)) if signs else len(line.split())
 
 
-def windows(text: str, least_words: int) -> Iterator[tuple[int, int, int, tuple[int, ...]]]:
+def windows(text: str, least_words: int, parts: list[str] | None = None) -> Iterator[tuple[int, int, int, tuple[int, ...]]]:
     """(fingerprint, its line, first line, line hashes) of each window; windows with the same fingerprint line follow each other.
 
     Blank lines don't count, and white space around a line is ignored. Of equal hashes the last is the fingerprint.
     A window that reaches back from its last line holds the shortest one that begins at the same line. It follows
     that one and has its fingerprint, because it can repeat only where that one does.
+    ``parts`` are the text's lines, if they are known already.
     """
     plain = _plain(text)
-    rows = [line for line in map(str.strip, _cut(text, plain)) if line]
+    rows = [line for line in map(str.strip, parts or _cut(text, plain)) if line]
     hashes = tuple(map(xxhash.xxh64_intdigest, rows))
     words = [line.count(" ") + 1 for line in rows] if plain and "  " not in text else list(map(count_words, rows))
     end = inside = 0
@@ -140,6 +141,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``marked`` holds the number of the first window of each of its fingerprints that occurs more than once in the corpus,
     and ``first`` the windows under those fingerprints that no earlier place holds. All other windows under them repeat.
+    Documents without such other windows are left out.
 
     The order is that of ids, then text hashes, then windows; null ids come first. Rows
     with the same id and text are one document. Windows are equal if their fingerprints and
@@ -159,9 +161,10 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     places = kept.select("mark", "id", "text_key", "number", F.posexplode("windows").alias("next", "lines"))
     place = F.struct("id", "text_key", (F.col("number") + F.col("next")).alias("first"))
     first = places.groupBy("mark", "lines").agg(F.min(place).alias("place")).select("place.*")
-    marked = kept.select("id", "text_key", F.col("number").alias("marked"))
+    marked = kept.select("id", "text_key", F.col("number").alias("marked"), F.size("windows").alias("held"))
     both = marked.unionByName(first, allowMissingColumns=True)
-    return both.groupBy("id", "text_key").agg(F.collect_set("marked").alias("marked"), F.collect_set("first").alias("first"))
+    known = both.groupBy("id", "text_key").agg(F.collect_set("marked").alias("marked"), F.collect_set("first").alias("first"), F.sum("held").alias("held"))
+    return known.where(F.col("held") > F.size("first")).drop("held")
 
 
 def without_lines(text: Column, marked: Column, first: Column, least_words: int) -> Column:
@@ -175,7 +178,7 @@ def without_lines(text: Column, marked: Column, first: Column, least_words: int)
             gone = set()
             if own_marked is not None and len(own_marked):
                 common, stay = set(own_marked), set(own_first)
-                for _, same_mark in groupby(enumerate(windows(text, least_words)), lambda found: found[1][1]):
+                for _, same_mark in groupby(enumerate(windows(text, least_words, parts)), lambda found: found[1][1]):
                     group = list(same_mark)
                     if group[0][0] in common:
                         gone.update(full[j] for number, (_, _, i, own) in group if number not in stay for j in range(i, i + len(own)))

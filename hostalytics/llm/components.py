@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostalytics.session import work_dir
+from hostalytics.session import run_dir, work_dir
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -14,6 +14,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Like ``cut``, but as a compressed table, for results that take much room."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Map every node of the links (a, b) to the smallest node that it is connected with.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from hostalytics.llm.components import cut
+from hostalytics.llm.components import stored
 
 #: Scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese, with their marks.
 UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3000-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff00-\uff9f\U00020000-\U0003ffff"
@@ -156,8 +156,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     again = rows.select("text").mapInPandas(_marks(least_words), "mark long").groupBy("mark").count().where("count > 1").select("mark")
     # By the second key both sides are shuffled for this join alone; Spark can then split the partition of a very common line.
     half = F.pmod("mark", F.lit(2)).alias("half")
-    # Windows are listed one a row only after the checkpoint; that keeps it small.
-    kept = cut(anchors.select("*", half).join(again.select("*", half), ["mark", "half"], "left_semi").drop("half"))
+    # Windows are listed one a row only after they are stored; that keeps the table small.
+    kept = stored(anchors.select("*", half).join(again.select("*", half), ["mark", "half"], "left_semi").drop("half"), "repeated_lines")
     places = kept.select("mark", "id", "text_key", "number", F.posexplode("windows").alias("next", "lines"))
     place = F.struct("id", "text_key", (F.col("number") + F.col("next")).alias("first"))
     first = places.groupBy("mark", "lines").agg(F.min(place).alias("place")).select("place.*")

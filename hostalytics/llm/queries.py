@@ -82,7 +82,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one holds, with the number of lines before and removed."""
-    return line_dedup.drop_repeated_runs(_table(spark, data_dir, "documents")).select("doc.doc_id", "clean.*")
+    return line_dedup.drop_repeated_runs(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc.doc_id", "clean.*")
 
 
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:

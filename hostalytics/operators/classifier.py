@@ -97,3 +97,18 @@ def fit_noshow(train: DataFrame, n_folds: int = 3, seed: int = 7):
     model = build_pipeline(n).fit(train)
     train.unpersist()
     return model, threshold
+
+
+def expected_covers(bookings: DataFrame, scores: DataFrame, no_show_share: float) -> DataFrame:
+    """Booked covers and those expected after no-shows, per venue, service day and shift.
+
+    The model is trained with both classes weighing the same, so its scores are brought back to the
+    real share of no-shows. Bookings without a score take that share itself.
+    """
+    weighted = F.col("score") * no_show_share
+    risk = F.when(F.col("score").isNull(), F.lit(no_show_share)).otherwise(F.try_divide(weighted, weighted + (1 - F.col("score")) * (1 - no_show_share)))
+    rows = bookings.select("booking_id", "venue_id", "reservation_date", "shift", "people").join(scores.select("booking_id", "score"), "booking_id", "left")
+    plan = rows.groupBy("venue_id", "reservation_date", "shift").agg(
+        F.count("*").alias("n_bookings"), F.sum("people").cast("long").alias("booked_covers"), F.count_if(F.col("score").isNull()).alias("n_unscored"),
+        F.sum(F.col("people") * F.coalesce(risk, F.lit(no_show_share))).alias("expected_no_show_covers"))
+    return plan.withColumn("expected_covers", F.col("booked_covers") - F.col("expected_no_show_covers"))

@@ -152,9 +152,9 @@ def error_concentration(preds: DataFrame, tops=(5, 10, 20)) -> DataFrame:
     """Share of each model's absolute error in its worst articles."""
     a = preds.groupBy("model", "venue_id", "article_code").agg(F.sum(F.abs(F.col("y_pred") - F.col("y_true"))).alias("err"))
     w = Window.partitionBy("model").orderBy(F.col("err").desc(), "venue_id", "article_code")
-    a = a.withColumn("_r", F.row_number().over(w))
-    tot = F.sum("err")
-    g = a.groupBy("model").agg(tot.alias("_t"), *[F.sum(F.when(F.col("_r") <= n, F.col("err"))).alias(f"_{n}") for n in tops])
+    # The limit lets every task drop all but its own worst articles before they are sorted together.
+    worst = a.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= max(tops))
+    g = a.groupBy("model").agg(F.sum("err").alias("_t")).join(worst.groupBy("model").agg(*[F.sum(F.when(F.col("_r") <= n, F.col("err"))).alias(f"_{n}") for n in tops]), "model")
     long = g.select("model", "_t", F.explode(F.array(*[F.struct(F.lit(n).alias("top_n"), F.col(f"_{n}").alias("e"))
                                                       for n in tops])).alias("k"))
     return long.select("model", F.col("k.top_n").cast("int").alias("top_n"),

@@ -360,3 +360,20 @@ def daily_booking_pivot(bookings: DataFrame, statuses=("completada", "cancelada"
         aggs.append(F.count_if((g == s) & F.col("reference_code").isNotNull()).alias(f"n_{s}"))
         aggs.append(F.coalesce(F.sum(F.when(g == s, F.col("people"))), F.lit(0)).cast("bigint").alias(f"covers_{s}"))
     return bookings.groupBy("venue_id", F.col("reservation_date").alias("date")).agg(*aggs)
+
+
+def reconcile_sales(sales: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Amount of every article sales report beside the till tickets of the same venue and days.
+
+    Tickets are summed per day first, and each report is joined through its days, so
+    overlapping reports count their tickets in full and no range is compared row by row.
+    """
+    keys = ["venue_id", "report_start", "report_end"]
+    reports = sales.groupBy(*keys).agg(F.sum("amount").alias("sales_amount"))
+    daily = tickets.groupBy("venue_id", F.col("ticket_date").alias("day")).agg(F.sum("document_total").cast("double").alias("_till"))
+    days = F.when(F.col("report_start") <= F.col("report_end"), F.sequence("report_start", "report_end"))
+    by_day = reports.select(*keys, "sales_amount", F.explode_outer(days).alias("day")).join(daily, ["venue_id", "day"], "left")
+    out = by_day.groupBy(*keys).agg(F.first("sales_amount").alias("sales_amount"), F.coalesce(F.sum("_till"), F.lit(0.0)).alias("till_amount"),
+                                    F.count_if(F.col("day").isNotNull() & F.col("_till").isNull()).alias("days_without_tickets"))
+    gap = F.col("sales_amount") - F.col("till_amount")
+    return out.select("*", gap.alias("difference"), F.when(F.col("till_amount") != 0, 100 * gap / F.col("till_amount")).alias("difference_pct"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import calendar, evaluation, features, gold, panel, quality, retrieval, reviews, silver, stats
+from ..operators import baskets, calendar, evaluation, features, gold, panel, quality, retrieval, reviews, silver, stats
 from ..sources import invoices, weather
 from ..sources.tables import DATE_COLUMN, REQUIRED
 from ..session import layer_dir
@@ -630,3 +630,14 @@ def invoice_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices whose total is missing, has no priced items, or differs from the sum of the items."""
     lines = invoices.invoice_lines(Context(spark, data_dir).raw.invoice_words)
     return invoices.invoice_errors(invoices.invoice_reconcile(lines))
+
+
+def till_sales_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article sales reports whose amounts differ from the till show missing exports or late corrections."""
+    c = Context(spark, data_dir)
+    return gold.reconcile_sales(c.sales, c.tickets)
+
+
+def dish_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dishes ordered together on invoices, for menus and suggestions."""
+    return baskets.dish_pairs(invoice_items(spark, data_dir))

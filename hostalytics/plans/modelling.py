@@ -181,6 +181,15 @@ def score_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.unionByName(rejected)
 
 
+def overbooking_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked and expected covers of every coming service day and shift, from the saved no-show model."""
+    c = Context(spark, data_dir)
+    coming = c.bookings_all.filter((F.col("reservation_date") > F.lit(c.cutoff)) & ~F.coalesce(F.col("status_group").isin("cancelada", "liberada"), F.lit(False)))
+    resolved = c.bookings.filter(F.col("status_group").isin("completada", "no_show") & ~F.col("is_walk_in"))
+    share = resolved.agg(F.avg((F.col("status_group") == "no_show").cast("double"))).first()[0] or 0.0
+    return classifier.expected_covers(coming, score_bookings(spark, data_dir), share)
+
+
 SUMMARY_FEATURES = ["temperature_mean", "precipitation_mm", "sunshine_h", "event_intensity", "weekend",
                     "is_holiday_i", "lag_7", "mean_28"]
 

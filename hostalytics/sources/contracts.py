@@ -7,7 +7,7 @@ checked afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,10 +39,11 @@ def infer_day_first(df: DataFrame, col: str, hint: bool = True, by: str | None =
     text = F.trim(F.col(col).cast("string"))
     dmy = F.coalesce(F.try_to_date(text, "d/M/yyyy"), F.try_to_date(text, "d-M-yyyy"), F.try_to_date(text, "yyyy-MM-dd"))
     mdy = F.coalesce(F.try_to_date(text, "M/d/yyyy"), F.try_to_date(text, "M-d-yyyy"), F.try_to_date(text, "yyyy-MM-dd"))
-    from pyspark.sql import Window
-    w = Window.partitionBy(by) if by else Window.partitionBy()
-    bad_dmy = F.sum((text.isNotNull() & dmy.isNull()).cast("int")).over(w)
-    bad_mdy = F.sum((text.isNotNull() & mdy.isNull()).cast("int")).over(w)
+    bad_dmy, bad_mdy = (F.count_if(text.isNotNull() & day.isNull()) for day in (dmy, mdy))
+    if by:
+        bad_dmy, bad_mdy = (n.over(Window.partitionBy(by)) for n in (bad_dmy, bad_mdy))
+    else:  # two counts of the whole table; a window without a key would gather its rows in one task
+        bad_dmy, bad_mdy = map(F.lit, df.agg(bad_dmy, bad_mdy).first())
     use_dmy = (bad_dmy < bad_mdy) | ((bad_dmy == bad_mdy) & F.lit(hint))
     return F.when(use_dmy, dmy).otherwise(mdy)
 

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from hostalytics.operators import panel, reviews, retrieval, silver
+from hostalytics.operators import baskets, classifier, panel, reviews, retrieval, silver
 from hostalytics.sources import invoices
 
 D = dt.date
@@ -260,3 +260,29 @@ def test_roc_points_are_summed_in_several_tasks(spark):
     ones, zeros = [s for _, s, y in made if y], [s for _, s, y in made if not y]
     area = sum((a > b) + (a == b) / 2 for a in ones for b in zeros) / len(ones) / len(zeros)
     assert abs(evaluation.roc_and_cutoff(scores).where("kind = 'summary'").first().auc - area) < 1e-9
+
+
+def test_brands_with_a_common_first_word_meet_only_their_own_answers(spark):
+    # made-up assistant answers and brand names for the test
+    answers = spark.createDataFrame([(f"a{i}", f"restaurante numero {i}") for i in range(20)] + [("b", "restaurante luna azul")], "answer_id string, _t string")
+    brands = spark.createDataFrame([("Restaurante Luna",), ("Restaurante Sol",), ("Ur",)], "brand string")
+    assert [(r._id, r.brand) for r in reviews.brand_candidates(answers, brands).collect() if r.brand != "Ur"] == [("b", "Restaurante Luna")]
+
+
+def test_dish_pairs_count_each_invoice_once(spark):
+    # made-up invoice items for the test
+    rows = [("i1", "Croquetas."), ("i1", "croquetas INVITA"), ("i1", "Vino, tinto"), ("i2", "CROQUETAS"), ("i2", "Pan"), ("i3", "Vino tinto"), ("i3", "croquetas"),
+            ("i4", "Pan"), ("i5", "invitado"), ("i5", None)]
+    items = spark.createDataFrame(rows, "document_name string, description string")
+    got = {(r.product_a, r.product_b): tuple(r)[2:] for r in baskets.dish_pairs(items).collect()}
+    assert got == {("CROQUETAS", "VINO TINTO"): (2, 3, 2, 0.5, 2 / 3, 1.0, 2 * 4 / 6), ("CROQUETAS", "PAN"): (1, 3, 2, 0.25, 1 / 3, 0.5, 4 / 6)}
+
+
+def test_expected_covers_undo_class_weights(spark):
+    # made-up bookings for the test; a score of one half is the average booking, whose risk is the real share
+    day = D(2025, 5, 1)
+    bookings = spark.createDataFrame([("a", 1, day, "noche", 4), ("b", 1, day, "noche", 2), ("c", 1, day, None, 3)], "booking_id string, venue_id long, reservation_date date, shift string, people long")
+    scores = spark.createDataFrame([("a", 0.5), ("b", None), ("c", 1.0)], "booking_id string, score double")
+    got = {r["shift"]: r for r in classifier.expected_covers(bookings, scores, 0.1).collect()}
+    assert (got["noche"].n_bookings, got["noche"].booked_covers, got["noche"].n_unscored) == (2, 6, 1)
+    assert abs(got["noche"].expected_no_show_covers - 0.6) < 1e-9 and abs(got[None].expected_covers) < 1e-9

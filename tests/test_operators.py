@@ -252,7 +252,7 @@ def test_roc_points_are_summed_in_several_tasks(spark):
     scores = spark.createDataFrame(made, "booking_id long, score double, label int")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        counts = evaluation._score_counts(scores, []).select("*", F.spark_partition_id().alias("task")).collect()
+        counts = evaluation.score_counts(scores, []).select("*", F.spark_partition_id().alias("task")).collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len({r.task for r in counts}) > 1 and len(counts) == 500
@@ -286,3 +286,14 @@ def test_expected_covers_undo_class_weights(spark):
     got = {r["shift"]: r for r in classifier.expected_covers(bookings, scores, 0.1).collect()}
     assert (got["noche"].n_bookings, got["noche"].booked_covers, got["noche"].n_unscored) == (2, 6, 1)
     assert abs(got["noche"].expected_no_show_covers - 0.6) < 1e-9 and abs(got[None].expected_covers) < 1e-9
+
+
+def test_ewma_of_a_long_history_uses_running_sums(spark):
+    values = [None if i % 7 == 3 or 600 < i < 900 else float(i * 37 % 101) for i in range(1500)]
+    rows = spark.createDataFrame([(1, 5, i, v) for i, v in enumerate(values)], "venue_id long, article_code long, period_index int, units double")
+    out = panel.lagged_ewma(rows)
+    assert "collect_list" not in out._jdf.queryExecution().toString()  # a stored history makes the work quadratic
+    top = below = 0.0
+    for value, row in zip(values, out.orderBy("period_index").collect()):
+        assert (row.ewma is None) == (below == 0) and (below == 0 or abs(row.ewma - top / below) < 1e-9)
+        top, below = top / 2 + (value or 0.0), below / 2 + (value is not None)

@@ -1,12 +1,16 @@
 """Retrieval over reviews: templated chunks, a TF-IDF index as postings, and top-k search.
 
 The index is a postings table (chunk_id, term, weight) built with explode and
-group-by; search joins query terms to postings on the term, sums products per
-(query, chunk) and keeps the k best with a ranked window.
+group-by. Search deals the chunks into blocks, scores every query against each
+block in one task, and merges the k best of the blocks with a ranked window.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,17 +65,53 @@ def tfidf_index(chunks: DataFrame):
 
 
 def tfidf_search(queries: DataFrame, postings: DataFrame, idf: DataFrame, k: int = 4,
-                 min_score: float = 0.05) -> DataFrame:
-    """Top ``k`` chunks per query by cosine similarity, scores below ``min_score`` dropped."""
+                 min_score: float = 0.05, blocks: int = 128) -> DataFrame:
+    """Top ``k`` chunks per query by cosine similarity, scores below ``min_score`` dropped.
+
+    A word that most texts contain links every query to every chunk. These pairs are scored within
+    ``blocks`` groups of chunks and only the best of each leave it. Queries with the same terms are scored once.
+    """
     q = _exploded_terms(queries, "prompt_id", "prompt_text").groupBy("prompt_id", "term").agg(F.count("*").alias("tf"))
-    q = q.join(idf, "term").select("prompt_id", "term", (F.col("tf") * F.col("idf")).alias("_w"))
-    qn = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy("prompt_id")))
-    q = q.select("prompt_id", "term", (F.col("_w") / qn).alias("qw"))
-    s = q.join(postings, "term").groupBy("prompt_id", "chunk_id").agg(F.sum(F.col("qw") * F.col("weight")).alias("score"))
-    s = s.filter(F.col("score") >= min_score)
-    w = Window.partitionBy("prompt_id").orderBy(F.col("score").desc(), F.col("chunk_id"))
-    return s.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
-        "prompt_id", "rank", "chunk_id", "score")
+    q = q.join(idf, "term").groupBy("prompt_id").agg(F.array_sort(F.collect_list(F.struct("term", (F.col("tf") * F.col("idf")).alias("w")))).alias("vector"))
+    q = q.withColumn("query", F.min("prompt_id").over(Window.partitionBy("vector")))
+    asked = q.filter(F.col("prompt_id") == F.col("query"))
+    used = asked.select(F.explode("vector.term").alias("term")).distinct()
+    known = postings.join(used, "term", "left_semi").withColumn("block", F.pmod(F.xxhash64("chunk_id"), F.lit(blocks)))
+    asked = asked.select("query", F.col("vector.term").alias("terms"), F.col("vector.w").alias("weights"), F.explode(F.sequence(*(F.lit(i).cast("long") for i in (0, blocks - 1)))).alias("block"))
+    types = dict(q.dtypes) | dict(postings.dtypes)
+    asked, known = (side.repartition(blocks, "block") for side in (asked, known))  # the work lies in the pairs, not in the rows read
+    best = asked.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
+        _best_of_block(k, min_score), f"query {types['query']}, chunk_id {types['chunk_id']}, score double")
+    w = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("chunk_id"))
+    best = best.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    return q.select("prompt_id", "query").join(best, "query").select("prompt_id", "rank", "chunk_id", "score")
+
+
+def _best_of_block(k: int, min_score: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Function that finds each query's best chunks within one block; ties go to the smaller chunk_id."""
+    def best(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        number, chunks = pd.factorize(known["chunk_id"], sort=True)
+        weight = known["weight"].to_numpy()
+        places = known.groupby("term").indices
+        queries, found, scores = [], [], []
+        for query, terms, weights in zip(asked["query"], asked["terms"], asked["weights"]):
+            score = np.zeros(len(chunks))
+            for term, own in zip(terms, weights / np.sqrt(np.sum(weights * weights))):
+                at = places.get(term)
+                if at is not None:
+                    score[number[at]] += own * weight[at]
+            top = np.flatnonzero(score >= min_score)
+            if len(top) > k:
+                top = top[score[top] >= np.partition(score[top], -k)[-k]]
+                top = top[np.argsort(-score[top], kind="stable")][:k]
+            queries += [query] * len(top)
+            found.append(top)
+            scores.append(score[top])
+        if not queries:
+            return pd.DataFrame({"query": [], "chunk_id": [], "score": []})
+        return pd.DataFrame({"query": queries, "chunk_id": np.asarray(chunks)[np.concatenate(found)], "score": np.concatenate(scores)})
+
+    return best
 
 
 def document_chunks(lines: DataFrame) -> DataFrame:

@@ -297,3 +297,26 @@ def test_ewma_of_a_long_history_uses_running_sums(spark):
     for value, row in zip(values, out.orderBy("period_index").collect()):
         assert (row.ewma is None) == (below == 0) and (below == 0 or abs(row.ewma - top / below) < 1e-9)
         top, below = top / 2 + (value or 0.0), below / 2 + (value is not None)
+
+
+def test_search_scores_every_chunk_in_any_number_of_blocks(spark):
+    from hostalytics.operators import retrieval
+
+    # made-up reviews and questions that share a common word
+    texts = {f"c{i:02d}": f"comida {'buena' if i % 2 else 'fria'} plato{i % 5}" for i in range(40)}
+    asked = {"p1": "comida buena plato3", "p2": "comida fria", "p3": "comida buena plato3", "p4": "nada"}
+    postings, idf = retrieval.tfidf_index(spark.createDataFrame(list(texts.items()), "chunk_id string, text string"))
+    queries = spark.createDataFrame(list(asked.items()), "prompt_id string, prompt_text string")
+    weights, rarity = {}, {r.term: r.idf for r in idf.collect()}
+    for r in postings.collect():
+        weights.setdefault(r.chunk_id, {})[r.term] = r.weight
+    want = set()
+    for prompt, text in asked.items():
+        words = text.split()
+        own = {t: rarity[t] for t in words + [" ".join(pair) for pair in zip(words, words[1:])] if t in rarity}
+        norm = sum(w * w for w in own.values()) ** 0.5
+        scored = sorted((-round(sum(w * weights[c].get(t, 0.0) for t, w in own.items()) / norm, 9), c) for c in texts if own)
+        want |= {(prompt, rank, c, -s) for rank, (s, c) in enumerate(scored[:4], 1) if -s >= 0.05}
+    for blocks in (1, 7):
+        got = retrieval.tfidf_search(queries, postings, idf, blocks=blocks).collect()
+        assert {(r.prompt_id, r.rank, r.chunk_id, round(r.score, 9)) for r in got} == want

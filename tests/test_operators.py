@@ -320,3 +320,14 @@ def test_search_scores_every_chunk_in_any_number_of_blocks(spark):
     for blocks in (1, 7):
         got = retrieval.tfidf_search(queries, postings, idf, blocks=blocks).collect()
         assert {(r.prompt_id, r.rank, r.chunk_id, round(r.score, 9)) for r in got} == want
+
+
+def test_article_panels_are_dealt_over_several_tasks(spark):
+    # made-up sales: a small table whose grid of articles and periods is far larger
+    days = [dt.date(2024, 1, 1) + dt.timedelta(weeks=i) for i in range(40)]
+    periods = spark.createDataFrame([(1, i, d, d + dt.timedelta(days=6)) for i, d in enumerate(days)],
+                                    "venue_id long, period_index int, report_start date, report_end date")
+    sales = spark.createDataFrame([(1, a, days[a % 40], days[a % 40] + dt.timedelta(days=6), 2.0, 5.0) for a in range(100)],
+                                  "venue_id long, article_code long, report_start date, report_end date, units double, amount double")
+    filled = panel.fill_forward_backward(panel.panel_zero_filled(sales, periods)).withColumn("task", F.spark_partition_id()).collect()
+    assert len(filled) == 4000 and len({r.task for r in filled}) > 1 and {r.price_filled for r in filled} == {2.5}

@@ -107,9 +107,9 @@ def _best_of_block(k: int, min_score: float) -> Callable[[pd.DataFrame, pd.DataF
             queries += [query] * len(top)
             found.append(top)
             scores.append(score[top])
-        if not queries:
-            return pd.DataFrame({"query": [], "chunk_id": [], "score": []})
-        return pd.DataFrame({"query": queries, "chunk_id": np.asarray(chunks)[np.concatenate(found)], "score": np.concatenate(scores)})
+        at = np.concatenate([np.empty(0, int), *found])
+        return pd.DataFrame({"query": pd.Series(queries, dtype=object), "chunk_id": pd.Series(np.asarray(chunks, dtype=object)[at], dtype=object),
+                             "score": np.concatenate([np.empty(0), *scores])})
 
     return best
 

@@ -317,7 +317,7 @@ def test_search_scores_every_chunk_in_any_number_of_blocks(spark):
         norm = sum(w * w for w in own.values()) ** 0.5
         scored = sorted((-round(sum(w * weights[c].get(t, 0.0) for t, w in own.items()) / norm, 9), c) for c in texts if own)
         want |= {(prompt, rank, c, -s) for rank, (s, c) in enumerate(scored[:4], 1) if -s >= 0.05}
-    for blocks in (1, 7):
+    for blocks in (1, 7, 50):  # with 50, some blocks have no chunk
         got = retrieval.tfidf_search(queries, postings, idf, blocks=blocks).collect()
         assert {(r.prompt_id, r.rank, r.chunk_id, round(r.score, 9)) for r in got} == want
 

@@ -77,3 +77,17 @@ def test_repartitioning_does_not_change_results(spark, sf0001):
     a = gold.daily_revenue(silver.dedupe_tickets(till))
     b = gold.daily_revenue(silver.dedupe_tickets(till.repartition(7, "source_file")))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_logistic_fits_read_saved_rows(spark, sf0001, monkeypatch):
+    from hostalytics.operators import linear
+    from hostalytics.plans import modelling
+
+    seen = []
+    monkeypatch.setattr(linear, "ols_summary", lambda *_: [])
+    monkeypatch.setattr(linear, "logistic_summary", lambda rows, *_: seen.append(rows) or [])
+    monkeypatch.setattr(linear, "select_logistic", lambda rows, *_: seen.append(rows) or [])
+    modelling.linear_model_summary(spark, sf0001)
+    modelling.logistic_selection(spark, sf0001)
+    plans = [rows._jdf.queryExecution().toString() for rows in seen]
+    assert len(plans) == 3 and not any("Window" in plan or "Join" in plan for plan in plans)  # else every pass joins the tables again

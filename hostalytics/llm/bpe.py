@@ -29,7 +29,7 @@ LAST_LATIN = "\u0250"
 #: Texts whose tokens are handed over at once.
 ROWS_AT_ONCE = 256
 #: Transducer states that a worker remembers, and pieces of one generation; what is beyond them is worked out each time.
-MOST_STATES, MOST_PIECES, MOST_PAIRS = 250_000, 120_000, 500_000
+MOST_STATES, MOST_PIECES, MOST_PAIRS = 60_000, 120_000, 500_000
 
 
 def read_ranks(path: str | None = None) -> list[bytes]:

@@ -310,3 +310,14 @@ def test_queries_run_on_odd_tables(spark, odd_dir):
     for job in (queries.near_duplicates, queries.personal_data, queries.toxic_documents, queries.repeated_passages, queries.nearest_vectors,
                 queries.source_mix, queries.exact_copies, queries.token_digests, queries.chat_texts, queries.leaked_secrets):
         assert job(spark, odd_dir).count() > 0, job.__name__
+
+
+def test_encoder_keeps_few_states_of_rare_words():
+    import random
+
+    made, ranks = random.Random(5), bpe.read_ranks()
+    transducer = bpe.Transducer(ranks)
+    for _ in range(20_000):  # made-up words that share no endings
+        word = bytes(made.choices(b"abcdefghijklmnopqrstuvwxyz", k=14))
+        assert b"".join(ranks[i] for i in transducer.encode(word)) == word
+    assert len(transducer.states) <= 60_000

@@ -23,6 +23,15 @@ def _tickets(spark):
                                        "source_file string, report_generated_on date")
 
 
+def test_copies_are_dropped_in_several_tasks(spark):
+    tickets = silver.dedupe_tickets(_tickets(spark))
+    assert _tasks(tickets) > 1 and {r.source_file for r in tickets.collect()} == {"b.xls"} and tickets.count() == 200
+    made = [(i, DAY, time, f"{time}.xlsx", DAY, "14:00", "Sentada", 2, "software", "Sala", "1", "Cena") for i in range(100) for time in ("10:00:00", "11:00:00")]
+    bookings = silver.dedupe_bookings(spark.createDataFrame(made, "booking_id long, created_date date, created_time string, source_file string, reservation_date date, "
+                                      "reservation_time string, status string, people long, origin string, zone string, table_code string, shift string"))
+    assert _tasks(bookings) > 1 and bookings.count() == 100 and {r.created_time for r in bookings.collect()} == {"11:00:00"}
+
+
 def test_days_are_summed_in_several_tasks_and_count_a_document_once(spark):
     daily = gold.daily_revenue(_tickets(spark))
     assert _tasks(daily) > 1

@@ -36,3 +36,13 @@ def test_days_are_summed_in_several_tasks_and_count_a_document_once(spark):
     daily = gold.daily_revenue(_tickets(spark))
     assert _tasks(daily) > 1
     assert {(r.n_tickets, float(r.revenue) - 2 * sum(range(r.ticket_date.day - 1, 200, 20))) for r in daily.collect()} == {(10, 0.0)}
+
+
+def test_shuffled_inputs_add_error_without_joining_permutations(spark):
+    rows = spark.createDataFrame([(v, DAY + dt.timedelta(days=i), float(i), float(i), float(i), 1.0, [1.0, 0.0], [0.0, 0.0], [1.0, 1.0]) for v in (1, 2) for i in range(30)],
+                                 "venue_id long, date date, target double, prediction double, used double, unused double, "
+                                 "coefs array<double>, medians array<double>, scales array<double>")
+    loss = evaluation.shuffled_input_loss(rows, ["used", "unused"], 4)
+    found = {r.feature: r for r in loss.collect()}
+    assert found["used"].mean_loss > 5 and found["unused"].mean_loss == 0 and found["used"].repeats == 4
+    assert "Join" not in loss._jdf.queryExecution().toString()

@@ -38,6 +38,12 @@ def test_days_are_summed_in_several_tasks_and_count_a_document_once(spark):
     assert {(r.n_tickets, float(r.revenue) - 2 * sum(range(r.ticket_date.day - 1, 200, 20))) for r in daily.collect()} == {(10, 0.0)}
 
 
+def test_groups_are_fitted_in_several_tasks(spark):
+    rows = spark.createDataFrame([(g, i, float(i % 7), 3.0 * (i % 7) + g) for g in range(12) for i in range(60)], "g long, at int, x double, y double")
+    fitted = models.fit_ridge_by_group(rows, "g", ["x"], "y", "at")
+    assert _tasks(fitted) > 1 and {r.alpha for r in fitted.collect()} == {0.1}
+
+
 def test_shuffled_inputs_add_error_without_joining_permutations(spark):
     rows = spark.createDataFrame([(v, DAY + dt.timedelta(days=i), float(i), float(i), float(i), 1.0, [1.0, 0.0], [0.0, 0.0], [1.0, 1.0]) for v in (1, 2) for i in range(30)],
                                  "venue_id long, date date, target double, prediction double, used double, unused double, "

@@ -52,3 +52,8 @@ def test_shuffled_inputs_add_error_without_joining_permutations(spark):
     found = {r.feature: r for r in loss.collect()}
     assert found["used"].mean_loss > 5 and found["unused"].mean_loss == 0 and found["used"].repeats == 4
     assert "Join" not in loss._jdf.queryExecution().toString()
+
+
+def test_noshow_training_reads_saved_rows(spark, sf0001):
+    plan = modelling._noshow_rows(Context(spark, sf0001))._jdf.queryExecution().toString()
+    assert "Window" not in plan and "Join" not in plan

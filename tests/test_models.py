@@ -91,3 +91,13 @@ def test_logistic_fits_read_saved_rows(spark, sf0001, monkeypatch):
     modelling.logistic_selection(spark, sf0001)
     plans = [rows._jdf.queryExecution().toString() for rows in seen]
     assert len(plans) == 3 and not any("Window" in plan or "Join" in plan for plan in plans)  # else every pass joins the tables again
+
+
+def test_poisson_fits_read_saved_rows(spark, sf001, monkeypatch):
+    from pyspark.ml.regression import GeneralizedLinearRegression
+
+    seen, fit = [], GeneralizedLinearRegression.fit
+    monkeypatch.setattr(GeneralizedLinearRegression, "fit", lambda self, rows: seen.append(rows) or fit(self, rows))
+    assert modelling.poisson_demand(spark, sf001).count()
+    plans = [rows._jdf.queryExecution().toString() for rows in seen]
+    assert plans and not any("Window" in plan or "Join" in plan for plan in plans)  # else every task reports on all those steps

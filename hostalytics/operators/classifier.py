@@ -27,7 +27,7 @@ def noshow_features(bookings: DataFrame, holidays: DataFrame, weather: DataFrame
     d = F.to_date("service_ts")
     slot = Window.partitionBy("venue_id", d, "shift")
     b = bookings.select(
-        "booking_id", "venue_id", "service_ts", "shift", "origin", "zone", "lead_hours", "status_group",
+        "booking_id", "venue_id", "service_ts", "shift", "origin", "zone", "lead_hours", "status_group", "is_walk_in", "reservation_date",
         d.alias("date"), F.col("people").cast("double").alias("people"),
         F.log1p(F.greatest(F.col("lead_hours"), F.lit(0.0))).alias("log_lead"),
         weekday0(d).cast("double").alias("weekday"),

@@ -101,3 +101,20 @@ def test_poisson_fits_read_saved_rows(spark, sf001, monkeypatch):
     assert modelling.poisson_demand(spark, sf001).count()
     plans = [rows._jdf.queryExecution().toString() for rows in seen]
     assert plans and not any("Window" in plan or "Join" in plan for plan in plans)  # else every task reports on all those steps
+
+
+def test_coming_bookings_come_from_saved_rows(spark, sf0001, monkeypatch):
+    from hostalytics.operators import classifier
+
+    seen, build = [], classifier.noshow_features
+    facts = spark.createDataFrame([("", 0.5, "Sala", ["Cena"], ["web"], ["Sala"])],
+                                  "path string, threshold double, usual_zone string, shift array<string>, origin array<string>, zone array<string>")
+    monkeypatch.setattr(modelling, "read_layer", lambda *_: facts)
+    monkeypatch.setattr(modelling.PipelineModel, "load", lambda path: None)
+    monkeypatch.setattr(classifier, "score", lambda model, rows: rows.withColumn("score", F.lit(0.5)))
+    monkeypatch.setattr(classifier, "noshow_features", lambda bookings, *rest: seen.append(bookings) or build(bookings, *rest))
+    monkeypatch.setattr(classifier, "expected_covers", lambda coming, *_: seen.append(coming) or coming)
+    modelling.score_bookings(spark, sf0001)
+    modelling.overbooking_plan(spark, sf0001)
+    plans = [rows._jdf.queryExecution().toString() for rows in seen]
+    assert len(plans) == 3 and not any("Window" in plan for plan in plans)  # else each use removes the copies of all bookings again

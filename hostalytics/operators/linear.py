@@ -252,21 +252,23 @@ def drop_one_importance(df: DataFrame, features: list[str], target: str) -> list
     return out
 
 
-def _logit_loglik(df: DataFrame, features: list[str], label: str) -> tuple[float, int]:
+def _logit_loglik(df: DataFrame, features: list[str], label: str, n: int) -> float:
+    """Log-likelihood of an L2 logistic fit on ``n`` rows; chances are worked out by column, without a vector for each row."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    n = df.count()
     if features:
         vec = VectorAssembler(inputCols=features, outputCol="features").transform(df)
         m = LogisticRegression(labelCol=label, regParam=1.0 / max(n, 1), standardization=False, maxIter=100).fit(vec)
-        from pyspark.ml.functions import vector_to_array
-        scored = m.transform(vec).select(F.col(label).alias("y"), vector_to_array("probability")[1].alias("p"))
+        eta = F.lit(float(m.intercept))
+        for f, b in zip(features, m.coefficients):
+            eta = eta + F.lit(float(b)) * F.col(f)
+        p = 1 / (1 + F.exp(-eta))
     else:
-        rate = df.agg(F.avg(label)).first()[0]
-        scored = df.select(F.col(label).alias("y"), F.lit(float(rate)).alias("p"))
+        p = F.lit(float(df.agg(F.avg(label)).first()[0]))
+    scored = df.select(F.col(label).alias("y"), p.alias("p"))
     eps = F.lit(1e-15)
     ll = scored.agg(F.sum(F.col("y") * F.log(F.greatest("p", eps)) + (1 - F.col("y")) * F.log(F.greatest(1 - F.col("p"), eps)))).first()[0]
-    return float(ll), n
+    return float(ll)
 
 
 MISSING_LEVEL = "sin dato"
@@ -318,9 +320,10 @@ def select_logistic(df: DataFrame, features: list[str], label: str, method: str
     ``drop_margin``. The criterion counts every coefficient plus the intercept.
     """
     data = df.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias(label)).dropna().cache()
+    n = data.count()
 
     def crit(terms):
-        ll, n = _logit_loglik(data, list(terms), label)
+        ll = _logit_loglik(data, list(terms), label, n)
         k = len(terms) + 1
         return -2 * ll + (2 * k if criterion == "aic" else k * math.log(n))
 

@@ -118,3 +118,14 @@ def test_coming_bookings_come_from_saved_rows(spark, sf0001, monkeypatch):
     modelling.overbooking_plan(spark, sf0001)
     plans = [rows._jdf.queryExecution().toString() for rows in seen]
     assert len(plans) == 3 and not any("Window" in plan for plan in plans)  # else each use removes the copies of all bookings again
+
+
+def test_logistic_selection_scores_without_row_vectors(spark, monkeypatch):
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    from hostalytics.operators import linear
+
+    monkeypatch.setattr(LogisticRegressionModel, "transform", None)
+    rows = spark.createDataFrame([(float(i % 5), float(i % 3), float(i % 5 > 2 or i % 7 == 0)) for i in range(200)], "a double, b double, y double")
+    steps = linear.select_logistic(rows, ["a", "b"], "y")
+    assert [step[3] for step in steps] == [None, "a"]

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.layout import spread
 from ..functions.stats import adjusted_skew, weekday0
 from ..functions.text import alnum_key
 
@@ -24,10 +25,13 @@ def _table_profile(name: str, df: DataFrame, date_col: str | None, required: lis
 
     Grouping by every column gives the distinct rows with their multiplicity,
     so row counts, extra copies, null counts and date ranges come from one
-    aggregation pass with map-side combining.
+    aggregation pass. Most rows have no copies, so they are dealt out before they
+    are grouped: a task that groups a whole input file would hold nearly all its rows.
     """
     cols = df.columns
-    g = df.groupBy(*cols).agg(F.count("*").alias("_c"))
+    # Spark normalises floating-point columns for grouping and would deal the rows out again if they were among these.
+    exact = [c for c, kind in df.dtypes if kind not in ("double", "float")]
+    g = spread(df, exact or cols).groupBy(*cols).agg(F.count("*").alias("_c"))
     c = F.col("_c")
     quarantine = F.lit(False)
     for q in (required or []):

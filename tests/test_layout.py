@@ -57,3 +57,13 @@ def test_shuffled_inputs_add_error_without_joining_permutations(spark):
 def test_noshow_training_reads_saved_rows(spark, sf0001):
     plan = modelling._noshow_rows(Context(spark, sf0001))._jdf.queryExecution().toString()
     assert "Window" not in plan and "Join" not in plan
+
+
+def test_audited_rows_are_dealt_out_once_before_grouping(spark):
+    from hostalytics.operators import quality
+
+    rows = spark.createDataFrame([(1, 2.0, DAY), (1, 2.0, DAY), (2, -0.0, DAY), (2, 0.0, DAY)], "id long, amount double, day date")
+    found = quality.audit_tables({"t": (rows, "day")})
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1 and "REPARTITION_BY_NUM" in plan  # else each reading task groups all its rows
+    assert found.first().duplicate_rows == 2

@@ -3,7 +3,8 @@
 One distributed aggregate produces the Gram matrix X'X, X'y and y'y of the
 model rows; every fit, standard error, information criterion and selection
 step after that works on the small p x p matrix on the driver, so the data is
-read once however many candidate models are compared.
+read once however many candidate models are compared. Logistic fits go through
+the rows a few times, all candidates of a selection step together.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -252,23 +254,57 @@ def drop_one_importance(df: DataFrame, features: list[str], target: str) -> list
     return out
 
 
-def _logit_loglik(df: DataFrame, features: list[str], label: str, n: int) -> float:
-    """Log-likelihood of an L2 logistic fit on ``n`` rows; chances are worked out by column, without a vector for each row."""
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-    if features:
-        vec = VectorAssembler(inputCols=features, outputCol="features").transform(df)
-        m = LogisticRegression(labelCol=label, regParam=1.0 / max(n, 1), standardization=False, maxIter=100).fit(vec)
-        eta = F.lit(float(m.intercept))
-        for f, b in zip(features, m.coefficients):
-            eta = eta + F.lit(float(b)) * F.col(f)
-        p = 1 / (1 + F.exp(-eta))
-    else:
-        p = F.lit(float(df.agg(F.avg(label)).first()[0]))
-    scored = df.select(F.col(label).alias("y"), p.alias("p"))
-    eps = F.lit(1e-15)
-    ll = scored.agg(F.sum(F.col("y") * F.log(F.greatest("p", eps)) + (1 - F.col("y")) * F.log(F.greatest(1 - F.col("p"), eps)))).first()[0]
-    return float(ll)
+def _logit_fits(rows: DataFrame, label: str, starts: list[dict[str, float]]) -> list[tuple[float, dict[str, float]]]:
+    """Log-likelihood and coefficients of L2 logistic fits, found by Newton steps from the coefficients in ``starts``.
+
+    Each start names the terms of its fit; "" is the intercept. Every pass over the rows
+    serves all the fits, and each task returns only sums. The penalty is half the sum of
+    squared coefficients on the summed log-loss, without the intercept.
+    """
+    terms = sorted({t for start in starts for t in start if t})
+    places = [[["", *terms].index(t) for t in start] for start in starts]
+
+    def summed(trials: list[np.ndarray]) -> list[tuple[float, np.ndarray, np.ndarray]]:
+        """Log-likelihood, its slopes and its curvature at the trial coefficients of each fit."""
+        def task_sums(batches):
+            total = 0.0
+            for part in batches:
+                x_all, y = np.column_stack([np.ones(len(part)), part[terms].to_numpy()]), part[label].to_numpy()
+                found = []
+                for place, beta in zip(places, trials):
+                    x = x_all[:, place]
+                    eta = x @ beta
+                    small = np.exp(-np.abs(eta))
+                    p = np.where(eta >= 0, 1.0, small) / (1 + small)
+                    found += [[np.sum(y * eta - np.maximum(eta, 0) - np.log1p(small))], x.T @ (y - p), ((x.T * (p * (1 - p))) @ x).ravel()]
+                total = total + np.concatenate(found)
+            if np.ndim(total):
+                yield pd.DataFrame({"sums": [total]})
+
+        total = np.sum([r.sums for r in rows.select(label, *terms).mapInPandas(task_sums, "sums array<double>").collect()], axis=0)
+        out = []
+        for k in map(len, places):
+            own, total = total[:1 + k + k * k], total[1 + k + k * k:]
+            out.append((float(own[0]), own[1:1 + k], own[1 + k:].reshape(k, k)))
+        return out
+
+    penalised = [np.array([float(t != "") for t in start]) for start in starts]
+    best = [(-math.inf, -math.inf, np.array(list(start.values()))) for start in starts]  # penalised and plain log-likelihood, coefficients
+    steps = [np.zeros(len(start)) for start in starts]
+    while any(step is not None for step in steps):
+        trials = [at if step is None else at + step for (_, _, at), step in zip(best, steps)]
+        for i, (loglik, slopes, curvature) in enumerate(summed(trials)):
+            if steps[i] is None:
+                continue
+            value = loglik - penalised[i] @ trials[i] ** 2 / 2
+            if value < best[i][0]:  # the step went too far
+                steps[i] = steps[i] / 2 if np.abs(steps[i]).max() > 1e-12 else None
+                continue
+            best[i] = (value, loglik, trials[i])
+            slopes = slopes - penalised[i] * trials[i]
+            step = np.linalg.solve(curvature + np.diag(penalised[i]), slopes)
+            steps[i] = step if slopes @ step > 1e-9 * abs(value) else None
+    return [(loglik, dict(zip(start, at.tolist()))) for start, (_, loglik, at) in zip(starts, best)]
 
 
 MISSING_LEVEL = "sin dato"
@@ -313,45 +349,44 @@ def logistic_term_importance(df: DataFrame, numeric: list[str], categorical: lis
 
 def select_logistic(df: DataFrame, features: list[str], label: str, method: str = "forward", criterion: str = "aic",
                     add_margin: float = 3.0, drop_margin: float = 10.0) -> list[tuple]:
-    """Greedy selection of logistic terms by AIC or BIC with MLlib refits on cached rows.
+    """Greedy selection of logistic terms by AIC or BIC; all candidates of a step are fitted together on cached rows.
 
     Forward adds the best term when it improves the criterion by more than
     ``add_margin``; backward drops the cheapest term when that costs at most
     ``drop_margin``. The criterion counts every coefficient plus the intercept.
     """
     data = df.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias(label)).dropna().cache()
-    n = data.count()
+    n, positive = data.agg(F.count("*"), F.sum(label)).first()
+    if not n:
+        data.unpersist()
+        return []
 
-    def crit(terms):
-        ll = _logit_loglik(data, list(terms), label, n)
-        k = len(terms) + 1
-        return -2 * ll + (2 * k if criterion == "aic" else k * math.log(n))
+    def crit(candidates: dict[str | None, list[str]], start: dict[str, float]) -> tuple[float, str | None, dict[str, float]]:
+        """The best criterion, the term whose change gives it, and the coefficients; fits begin at those in ``start``."""
+        starts = [{t: start.get(t, 0.0) for t in ("", *terms)} for terms in candidates.values()]
+        fits = _logit_fits(data, label, starts) if 0 < positive < n else [(0.0, own) for own in starts]  # a label with one value is certain
+        weight = 2 if criterion == "aic" else math.log(n)
+        return min(((-2 * ll + weight * len(own), term, own) for term, (ll, own) in zip(candidates, fits)), key=lambda found: found[:2])
 
-    steps = []
+    cur = list(features) if method == "backward" else []
+    best, _, at = crit({None: cur}, {"": math.log(positive / (n - positive)) if 0 < positive < n else 0.0})
+    steps = [(method, 0, "start", None, best)]
     if method == "backward":
-        cur = list(features)
-        best = crit(cur)
-        steps.append((method, 0, "start", None, best))
         while cur:
-            c, d = sorted((crit([t for t in cur if t != x]), x) for x in cur)[0]
-            if c - best <= drop_margin:
-                cur.remove(d)
-                best = c
-                steps.append((method, len(steps), "drop", d, c))
-            else:
+            c, d, found = crit({x: [t for t in cur if t != x] for x in cur}, at)
+            if c - best > drop_margin:
                 break
+            cur.remove(d)
+            best, at = c, found
+            steps.append((method, len(steps), "drop", d, c))
     else:
-        cur = []
-        best = crit(cur)
-        steps.append((method, 0, "start", None, best))
         while len(cur) < len(features):
-            c, a = sorted((crit(cur + [t]), t) for t in features if t not in cur)[0]
-            if best - c > add_margin:
-                cur.append(a)
-                best = c
-                steps.append((method, len(steps), "add", a, c))
-            else:
+            c, a, found = crit({t: [*cur, t] for t in features if t not in cur}, at)
+            if best - c <= add_margin:
                 break
+            cur.append(a)
+            best, at = c, found
+            steps.append((method, len(steps), "add", a, c))
     data.unpersist()
     return steps
 

@@ -129,3 +129,20 @@ def test_logistic_selection_scores_without_row_vectors(spark, monkeypatch):
     rows = spark.createDataFrame([(float(i % 5), float(i % 3), float(i % 5 > 2 or i % 7 == 0)) for i in range(200)], "a double, b double, y double")
     steps = linear.select_logistic(rows, ["a", "b"], "y")
     assert [step[3] for step in steps] == [None, "a"]
+
+
+def test_logistic_candidates_are_fitted_together(spark, monkeypatch):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    from hostalytics.operators import linear
+
+    rows = spark.createDataFrame([(float(i % 5), float(i % 3) * 40, 7.0, float(i % 5 > 2 or i % 7 == 0)) for i in range(200)], "a double, b double, c double, y double")
+    data = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(rows)
+    fit = LogisticRegression(labelCol="y", regParam=1 / 200, standardization=False, tol=1e-12).fit(data)
+    monkeypatch.setattr(LogisticRegression, "fit", None)  # one fit for each candidate would go through the rows hundreds of times
+    [(loglik, found)] = linear._logit_fits(rows, "y", [{"": 0.0, "a": 0.0, "b": 0.0, "c": 0.0}])
+    assert np.allclose([found[t] for t in ("", "a", "b", "c")], [fit.intercept, *fit.coefficients], atol=1e-4) and loglik < 0
+    assert [step[3] for step in linear.select_logistic(rows, ["a", "b", "c"], "y")] == [None, "a"]
+    assert {step[3] for step in linear.select_logistic(rows, ["a", "b", "c"], "y", "backward")} == {None, "b", "c"}
+    assert linear.select_logistic(rows.withColumn("y", F.lit(1.0)), ["a"], "y") == [("forward", 0, "start", None, 2.0)]

@@ -27,11 +27,12 @@ def _table_profile(name: str, df: DataFrame, date_col: str | None, required: lis
     so row counts, extra copies, null counts and date ranges come from one
     aggregation pass. Most rows have no copies, so they are dealt out before they
     are grouped: a task that groups a whole input file would hold nearly all its rows.
+    Counting a stored table first reads no columns, and bounds the rows of a task.
     """
     cols = df.columns
     # Spark normalises floating-point columns for grouping and would deal the rows out again if they were among these.
     exact = [c for c, kind in df.dtypes if kind not in ("double", "float")]
-    g = spread(df, exact or cols).groupBy(*cols).agg(F.count("*").alias("_c"))
+    g = spread(df, exact or cols, df.count()).groupBy(*cols).agg(F.count("*").alias("_c"))
     c = F.col("_c")
     quarantine = F.lit(False)
     for q in (required or []):

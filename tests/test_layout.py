@@ -67,3 +67,14 @@ def test_audited_rows_are_dealt_out_once_before_grouping(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning") == 1 and "REPARTITION_BY_NUM" in plan  # else each reading task groups all its rows
     assert found.first().duplicate_rows == 2
+
+
+def test_tasks_grow_in_number_with_the_audited_rows(spark, monkeypatch):
+    from hostalytics.functions import layout
+    from hostalytics.operators import quality
+
+    monkeypatch.setattr(layout, "TASK_ROWS", 10)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions")) + 5
+    found = quality.bronze_audit({"t": spark.range(n * 10)}, {}, {})
+    assert "hashpartitioning(id#" in (plan := found._jdf.queryExecution().executedPlan().toString()) and f", {n}), REPARTITION_BY_NUM" in plan
+    assert found.first()["rows"] == n * 10

@@ -96,3 +96,12 @@ def test_daily_models_read_saved_days(spark, sf0001):
     for table in (c.master, c.weather, c.bookings_all):
         plan = table._jdf.queryExecution().toString()
         assert "Window" not in plan and "Join" not in plan and "Aggregate" not in plan
+
+
+def test_tasks_grow_in_number_with_the_tickets(spark, sf0001, monkeypatch):
+    from hostalytics.functions import layout
+
+    monkeypatch.setattr(layout, "TASK_ROWS", 10)
+    c = Context(spark, sf0001)
+    n = -(-c.raw.till_tickets.count() // 10)
+    assert f", {n}), REPARTITION_BY_NUM" in c.tickets._jdf.queryExecution().executedPlan().toString()
